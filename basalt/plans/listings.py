@@ -379,8 +379,8 @@ SELECT baseline, prediction, sqrt(mse) AS rmse, mse, mae, 1 - sse / sst AS r2 FR
 def _pp_bin_sql(c: str) -> str:
     if c in _TEXT_COLUMNS:
         return f"coalesce({c}, '<null>')"
-    return (f"CAST(greatest(least(floor(({c} - r.lo_{c}) / nullif((r.hi_{c} - r.lo_{c}) / 10, 0)), 9), 0)"
-            f" AS VARCHAR)")
+    return (f"CAST(CAST(greatest(least(floor(({c} - r.lo_{c}) / nullif((r.hi_{c} - r.lo_{c}) / 10, 0)),"
+            f" 9), 0) AS BIGINT) AS VARCHAR)")
 
 
 def _pp_bin_or_zero_sql(c: str) -> str:
