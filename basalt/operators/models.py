@@ -48,6 +48,10 @@ def fit_pipeline(train: DataFrame, stages: list) -> PipelineModel:
     return Pipeline(stages=stages).fit(train)
 
 
+def vector_to_array_col(col: str):
+    return vector_to_array(F.col(col))
+
+
 def probability_of(col: str = "probability", index: int = 1):
     return vector_to_array(F.col(col))[index]
 

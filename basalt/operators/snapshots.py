@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 RETENTION_GUARD_HOURS = 168  # seven days
@@ -76,12 +76,12 @@ class VersionedTable:
         """Write ``df`` as the next version; returns its number."""
         commits = self._all_commits()
         version = (max(r["version"] for r in commits) + 1) if commits else 0
-        obs = Observation(f"rows_v{version}")
-        counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        counted.write.mode("overwrite").parquet(f"{self.path}/version={version}")
+        folder = f"{self.path}/version={version}"
+        df.write.mode("overwrite").parquet(folder)
+        rows = self.spark.read.schema(df.schema).parquet(folder).count()
         self._append_records([{
             "version": version, "committed_at": committed_at or _utcnow(), "operation": operation,
-            "rows": int(obs.get["rows"]), "schema": df.schema.json(),
+            "rows": int(rows), "schema": df.schema.json(),
             "primary_keys": list(primary_keys or []), "expired": False,
         }])
         return version

@@ -52,17 +52,9 @@ def write_report(df: DataFrame, path: str, *, sort_by: list | None = None) -> st
     return path
 
 
-def run_discarding(df: DataFrame) -> int:
-    """Run a plan to completion without storing rows; return the row count.
-
-    Uses the ``noop`` sink with an observed count, so nothing reaches the driver
-    except one number.
-    """
-    from pyspark.sql import Observation
-
-    obs = Observation("rows")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format("noop").mode("overwrite").save()
-    return int(obs.get["rows"])
+def run_discarding(df: DataFrame) -> None:
+    """Run a plan to completion without storing or returning rows (the ``noop`` sink)."""
+    df.write.format("noop").mode("overwrite").save()
 
 
 def save_table(df: DataFrame, name: str, mode: str = "overwrite", fmt: str = "parquet") -> str:
