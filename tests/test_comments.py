@@ -47,19 +47,17 @@ def test_unchanged_text_is_not_reencoded(spark, tmp_path):
     assert index.last_synced() == 5
 
 
-def test_encoder_batches_of_one_hundred(spark):
-    sizes = []
+def test_encoder_sees_batches_of_at_most_one_hundred(spark):
+    from basalt.streaming.index_sync import encode_texts
 
     def encoder(texts):
-        sizes.append(len(texts))
-        return hashing_encoder(8)(texts)
-
-    from basalt.streaming.index_sync import encode_texts
+        assert len(texts) <= 100
+        return [[float(len(texts))] + v[1:] for v in hashing_encoder(8)(texts)]
 
     df = spark.range(250).select(F.col("id").cast("string").alias("text")).coalesce(1)
-    spark.conf.set("spark.sql.execution.pyspark.udf.faulthandler.enabled", "false")
     out = encode_texts(df, "text", encoder).collect()
     assert len(out) == 250 and all(len(r["embedding"]) == 8 for r in out)
+    assert sorted({r["embedding"][0] for r in out}) == [50.0, 100.0]
 
 
 def test_index_matches_live_comments(spark, sf001, duck_sf001):
