@@ -114,30 +114,33 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation for every ordered pair, over rows where both values are present.
 
     NULL when fewer than two such rows or a column is constant on them; the
-    diagonal is exactly 1 when defined.  All pairs are computed in one pass.
+    diagonal is exactly 1 when defined.  Each row is expanded in the pipeline
+    into one (pair, a, b) row per unordered pair and reduced by a small
+    grouped aggregate, which Spark combines map-side, so only one partial row
+    per pair and task is shuffled.
     """
-    aggs = []
-    pairs = []
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            if j < i:
-                continue
-            both = _q(a).isNotNull() & _q(b).isNotNull()
-            xa, xb = F.when(both, _q(a)), F.when(both, _q(b))
-            aggs += [F.corr(xa, xb).alias(f"c{i}_{j}"), F.count(xa).alias(f"n{i}_{j}"),
-                     F.stddev_samp(xa).alias(f"sa{i}_{j}"), F.stddev_samp(xb).alias(f"sb{i}_{j}")]
-            pairs.append((i, j))
-    wide = df.agg(*aggs)
-    structs = []
-    for i, j in pairs:
-        defined = ((F.col(f"n{i}_{j}") >= 2) & (F.col(f"sa{i}_{j}") > 0) & (F.col(f"sb{i}_{j}") > 0))
-        value = F.when(defined, F.lit(1.0) if i == j else F.col(f"c{i}_{j}"))
-        structs.append(F.struct(F.lit(columns[i]).alias("col_a"), F.lit(columns[j]).alias("col_b"),
-                                value.alias("corr")))
-        if i != j:
-            structs.append(F.struct(F.lit(columns[j]).alias("col_a"), F.lit(columns[i]).alias("col_b"),
-                                    value.alias("corr")))
-    return wide.select(F.inline(F.array(*structs)))
+    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(k).alias("_pair"), _q(columns[i]).cast("double").alias("_a"),
+                 _q(columns[j]).cast("double").alias("_b"))
+        for k, (i, j) in enumerate(pairs)])))
+    both = long.where(F.col("_a").isNotNull() & F.col("_b").isNotNull())
+    stats = both.groupBy("_pair").agg(
+        F.corr("_a", "_b").alias("_c"), F.count(F.lit(1)).alias("_n"),
+        F.stddev_samp("_a").alias("_sa"), F.stddev_samp("_b").alias("_sb"))
+    pair_names = df.sparkSession.createDataFrame(
+        [(k, columns[i], columns[j]) for k, (i, j) in enumerate(pairs)],
+        "_pair int, col_a string, col_b string")
+    full = pair_names.join(stats, "_pair", "left")
+    defined = (F.col("_n") >= 2) & (F.col("_sa") > 0) & (F.col("_sb") > 0)
+    diagonal = F.col("col_a") == F.col("col_b")
+    value = F.when(defined, F.when(diagonal, F.lit(1.0)).otherwise(F.col("_c")))
+    there = F.struct(F.col("col_a").alias("col_a"), F.col("col_b").alias("col_b"),
+                     value.alias("corr"))
+    back = F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"),
+                    value.alias("corr"))
+    both_ways = F.when(diagonal, F.array(there)).otherwise(F.array(there, back))
+    return full.select(F.inline(both_ways))
 
 
 def numeric_columns(df: DataFrame, only_double: bool = False) -> list[str]:
