@@ -27,9 +27,9 @@ KEY = "customerID"
 LABEL = "Churn"
 YES_NO_FLAGS = ["Partner", "Dependents", "PhoneService", "PaperlessBilling", "Churn"]
 FEED_VALUES = ["tenure", "MonthlyCharges", "Contract", "support_calls"]
-# Reference choices: contract lengths in order, numbered from 1.
+# Business rule: contract lengths in order, numbered from 1.
 CONTRACT_ORDER = {"Month-to-month": 1, "One year": 2, "Two year": 3}
-# Reference tenure bins and bands.
+# Business rules: tenure bins (left-closed) and bands (right-closed).
 TENURE_SPLITS = [0.0, 24.0, 48.0, float("inf")]
 TENURE_BANDS = [(0, 25, "short"), (25, 50, "mid"), (50, 75, "long")]
 
@@ -358,7 +358,7 @@ def churn_baseline_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     return binary_metrics_long(scored, "label", "prediction")
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- equivalent SQL
 # Independent statements of the same results in plain SQL (DuckDB dialect, each
 # table registered as a view under its own name), used by the tests.
 

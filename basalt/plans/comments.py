@@ -44,7 +44,7 @@ def comment_index_sync(spark: SparkSession, data_dir: str, encoder: Encoder | No
     return index.read().select(KEY, "text", "commit_version", "embedding")
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- equivalent SQL
 # The live comments in plain SQL (DuckDB dialect); the tests compare the index's keys,
 # texts and versions with it.
 

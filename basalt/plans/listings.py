@@ -24,7 +24,7 @@ REVIEW_COLUMNS = ["review_scores_rating", "review_scores_accuracy", "review_scor
                   "review_scores_checkin", "review_scores_communication",
                   "review_scores_location", "review_scores_value"]
 IMPUTED_COLUMNS = ["bedrooms", "bathrooms", "beds", *REVIEW_COLUMNS]
-# Reference thresholds: price above zero, at most a year of minimum nights, 150 for "expensive".
+# Business rules: price above zero, at most a year of minimum nights, 150 for "expensive".
 MAX_MINIMUM_NIGHTS = 365
 EXPENSIVE_PRICE = 150
 
@@ -224,7 +224,7 @@ def listings_predictive_power(spark: SparkSession, data_dir: str, bins: int = 10
     return mae.select("feature", score.alias("score"))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- equivalent SQL
 # Independent statements of the same results in plain SQL (DuckDB dialect, each
 # table registered as a view under its own name), used by the tests.
 

@@ -189,7 +189,7 @@ def basket_rules_lifetime(spark: SparkSession, data_dir: str, min_support: float
     return _rules_report(spark, rules, _products(spark, data_dir), "basket_rules_lifetime", out_dir)
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- equivalent SQL
 # Independent statements of the same results in plain SQL (DuckDB dialect, with
 # each table registered as a view under its own name); the tests compare the
 # jobs above with them.

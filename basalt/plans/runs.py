@@ -49,7 +49,7 @@ def model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.registry_state(read_table(spark, data_dir, "model_events"))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- equivalent SQL
 # Plain-SQL statements of the same results (DuckDB dialect), used by the tests.
 
 RUNS_SEARCH_SQL = """
