@@ -130,6 +130,20 @@ def listings_review_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select("id", (total / F.lit(float(len(REVIEW_COLUMNS)))).alias("review_mean"))
 
 
+def listings_room_type_pandas(spark: SparkSession, data_dir: str,
+                              column: str = "room_type") -> DataFrame:
+    """Value counts of one raw column written in pandas style with the pandas API on Spark.
+
+    The pandas-style calls run as distributed Spark jobs; the result is handed
+    back as a Spark DataFrame.
+    """
+    psdf = raw_listings(spark, data_dir).pandas_api()
+    counts = psdf[column].value_counts(dropna=False).reset_index()
+    counts.columns = ["value", "count"]
+    return counts.to_spark().select(F.col("value").cast("string").alias("value"),
+                                    F.col("count").cast("bigint").alias("count"))
+
+
 # --------------------------------------------------------------------------- labels, encodings, splits
 
 def listings_price_flag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -413,3 +427,7 @@ SELECT feature, CASE WHEN mae_base = 0 THEN 0.0 ELSE greatest(0.0, 1 - mae_model
        AS score
 FROM s
 """
+
+LISTINGS_ROOM_TYPE_PANDAS_SQL = """
+SELECT room_type AS value, count(*) AS count FROM listings GROUP BY room_type
+"""

@@ -125,6 +125,58 @@ def product_family_index(spark: SparkSession, data_dir: str) -> DataFrame:
                     .select("pk_producto", "familia_producto", "family_index"))
 
 
+def purchases_catalog_daily(spark: SparkSession, data_dir: str,
+                            out_dir: str | None = None) -> DataFrame:
+    """Daily lines and quantity kept as a catalog table: create, append, recompute, analyze.
+
+    A schema and an external table are created from a query over earlier
+    days, later days are inserted, the table is then recomputed in place with
+    INSERT OVERWRITE (idempotent), and table and column statistics are
+    collected for the optimizer.
+    """
+    import uuid
+
+    from basalt.sources import catalog as K
+
+    root = out_dir or new_work_dir(spark, "purchases_catalog")
+    tag = uuid.uuid4().hex[:8]
+    schema, view = f"sales_{tag}", f"purchases_{tag}"
+    _purchases(spark, data_dir).createOrReplaceTempView(view)
+    daily = ("SELECT fk_fecha_servicio, count(*) AS lines, "
+             "CAST(sum(cantidad_producto) AS BIGINT) AS total_quantity FROM " + view)
+    K.create_schema(spark, schema, f"{root}/schema")
+    table = f"{schema}.daily_lines"
+    K.create_table_as(spark, table, daily + " WHERE fk_fecha_servicio < DATE '2023-01-01'"
+                      " GROUP BY fk_fecha_servicio", f"{root}/daily_lines")
+    K.insert_into(spark, table, daily + " WHERE fk_fecha_servicio >= DATE '2023-01-01'"
+                  " GROUP BY fk_fecha_servicio", ["fk_fecha_servicio", "lines", "total_quantity"])
+    K.insert_overwrite(spark, table, daily + " GROUP BY fk_fecha_servicio")
+    K.analyze(spark, table)
+    return spark.table(table)
+
+
+def purchases_quarter_lines(spark: SparkSession, data_dir: str, year: int = 2023, quarter: int = 1,
+                            out_dir: str | None = None) -> DataFrame:
+    """Lines of one calendar quarter, read from month folders through a calendar dimension.
+
+    Purchases are stored one folder per service month and a small calendar
+    table (month, year, quarter) is derived from them.  Filtering the
+    calendar and joining on the month lets Spark prune the fact folders at
+    run time (dynamic partition pruning): only that quarter's folders are read.
+    """
+    root = out_dir or new_work_dir(spark, "purchases_quarter")
+    lines = _purchases(spark, data_dir).withColumn("service_month", F.date_format(DAY, "yyyy-MM"))
+    write_partitioned(lines, f"{root}/lines", ["service_month"])
+    months = (lines.select("service_month", F.year(DAY).alias("year"),
+                           F.quarter(DAY).alias("quarter")).distinct())
+    write_parquet(months, f"{root}/calendar", files=1)
+    fact = spark.read.parquet(f"{root}/lines")
+    calendar = spark.read.parquet(f"{root}/calendar").where(
+        (F.col("year") == year) & (F.col("quarter") == quarter))
+    joined = fact.join(calendar.select("service_month"), "service_month")
+    return joined.select(CUSTOMER, DAY, PRODUCT, QTY, "fecha_carga", "service_month")
+
+
 # --------------------------------------------------------------------------- baskets
 
 def baskets_windowed(spark: SparkSession, data_dir: str, gap_days: int = 60,
@@ -312,3 +364,14 @@ SELECT r.antecedents, r.consequents, r.support, r.confidence, r.lift,
 FROM r JOIN lab la ON la.item = r.antecedents[1] JOIN lab lc ON lc.item = r.consequents[1]
 WHERE r.confidence >= 0.4
 """
+
+PURCHASES_CATALOG_DAILY_SQL = """
+SELECT fk_fecha_servicio, count(*) AS lines, CAST(sum(cantidad_producto) AS BIGINT) AS total_quantity
+FROM purchases GROUP BY fk_fecha_servicio
+"""
+
+PURCHASES_QUARTER_LINES_SQL = """
+SELECT fk_cliente, fk_fecha_servicio, fk_producto, cantidad_producto, fecha_carga,
+       strftime(fk_fecha_servicio, '%Y-%m') AS service_month
+FROM purchases WHERE year(fk_fecha_servicio) = 2023 AND quarter(fk_fecha_servicio) = 1
+"""
