@@ -114,20 +114,16 @@ def drop_rare_groups(df: DataFrame, group_col: str, value_col: str, *, n_smalles
     Of the ``n_smallest`` groups by row count (ties: smaller value first), a
     group is removed when its share of all rows is below ``max_share`` and its
     mean ``value_col`` is below ``max_mean``.  Rows with a NULL group always
-    remain.  The group table has one row per distinct value, so ranking it
-    is cheap; removal is an anti join against the few removed values.
+    remain.  The smallest groups come from a distributed top-k over the
+    per-group table; removal is an anti join against the few removed values.
     """
-    from pyspark.sql import Window
-
     groups = (df.where(F.col(group_col).isNotNull())
                 .groupBy(group_col)
                 .agg(F.count(F.lit(1)).alias("cnt"), F.avg(value_col).alias("mean_value")))
     total = df.count()
-    ranked = groups.withColumn(
-        "_rank", F.row_number().over(Window.orderBy(F.col("cnt"), F.col(group_col))))
-    removed = ranked.where((F.col("_rank") <= n_smallest)
-                           & (F.col("cnt") / F.lit(float(max(total, 1))) < F.lit(max_share))
-                           & (F.col("mean_value") < F.lit(max_mean)))
+    smallest = groups.orderBy(F.col("cnt"), F.col(group_col)).limit(n_smallest)
+    removed = smallest.where((F.col("cnt") / F.lit(float(max(total, 1))) < F.lit(max_share))
+                             & (F.col("mean_value") < F.lit(max_mean)))
     return df.join(removed.select(group_col), group_col, "left_anti")
 
 

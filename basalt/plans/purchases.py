@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from basalt.operators import baskets as B
+from basalt.operators.rowid import sequential_ids
 from basalt.session import new_work_dir
 from basalt.sources.sinks import write_partitioned, write_parquet, write_report
 from basalt.sources.tables import read_table
@@ -116,11 +117,11 @@ def purchases_month_partitions(spark: SparkSession, data_dir: str,
 def product_family_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-based index of each product's family in code-point order (NULL family: NULL)."""
     products = _products(spark, data_dir)
-    # the distinct families of a product dimension are few; one small window numbers them
-    families = products.select("familia_producto").where(F.col("familia_producto").isNotNull()).distinct()
-    numbered = families.withColumn(
-        "family_index",
-        (F.dense_rank().over(Window.orderBy("familia_producto")) - 1).cast("int"))
+    families = (products.select("familia_producto")
+                        .where(F.col("familia_producto").isNotNull()).distinct())
+    # distinct values numbered in order are their dense rank; numbering is done by partition offsets
+    numbered = (sequential_ids(families, ["familia_producto"], "_idx", start=0)
+                .select("familia_producto", F.col("_idx").cast("int").alias("family_index")))
     return (products.join(numbered, "familia_producto", "left")
                     .select("pk_producto", "familia_producto", "family_index"))
 
