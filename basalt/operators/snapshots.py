@@ -41,19 +41,29 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._cached: list[dict] | None = None
 
     # ------------------------------------------------------------------ manifest
     def _manifest_path(self) -> str:
         return f"{self.path}/_manifest"
 
     def _records(self) -> list[dict]:
+        """Manifest records; kept in memory after the first read (this object is the writer)."""
+        if self._cached is not None:
+            return self._cached
         try:
             rows = self.spark.read.schema(_MANIFEST_SCHEMA).json(self._manifest_path()).collect()
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        return [r.asDict() for r in rows]
+                rows = []
+            else:
+                raise
+        self._cached = [r.asDict() for r in rows]
+        return self._cached
+
+    def refresh(self) -> None:
+        """Forget the in-memory manifest so the next read sees other writers' commits."""
+        self._cached = None
 
     def versions(self) -> list[dict]:
         """Live commits, oldest first (expired versions are left out)."""
@@ -67,8 +77,10 @@ class VersionedTable:
         return sorted((r for r in self._records() if not r["expired"]), key=lambda r: r["version"])
 
     def _append_records(self, records: list[dict]) -> None:
+        current = self._records()
         df = self.spark.createDataFrame(records, _MANIFEST_SCHEMA)
         df.coalesce(1).write.mode("append").json(self._manifest_path())
+        self._cached = current + [dict(r) for r in records]
 
     # ------------------------------------------------------------------ write
     def write(self, df: DataFrame, operation: str, primary_keys: list[str] | None = None,
