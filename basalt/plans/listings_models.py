@@ -30,6 +30,11 @@ MODEL_NAME = "listings_price"
 BINS = 40
 
 
+def price_learner(label: str = "price") -> LinearRegression:
+    """The linear price model: Huber loss, so a handful of extreme prices cannot dominate the fit."""
+    return LinearRegression(featuresCol="features", labelCol=label, loss="huber")
+
+
 def model_frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str], list[str]]:
     """Cleaned listings without NULL categories, plus the numeric and category column lists."""
     df = clean_listings(spark, data_dir)
@@ -50,7 +55,7 @@ def train_price_model(spark: SparkSession, data_dir: str, root: str) -> dict:
     """Fit the linear price model on train, save it with its encoders, log and register it."""
     df, nums, cats = model_frame(spark, data_dir)
     stages = M.feature_stages(nums, cats, one_hot=True, handle_invalid="skip")
-    stages.append(LinearRegression(featuresCol="features", labelCol="price"))
+    stages.append(price_learner())
     model = M.fit_pipeline(df.where(~is_test()), stages)
     path = f"{root}/model"
     model.write().overwrite().save(path)
@@ -58,7 +63,8 @@ def train_price_model(spark: SparkSession, data_dir: str, root: str) -> dict:
     test_scored = _scored(loaded, df.where(is_test()))
     m = regression_metrics(test_scored, "price", "prediction")
     store = RunStore(spark, f"{root}/runs")
-    run_id = M.log_run(store, params={"model": "linear_regression", "features": len(nums) + len(cats)},
+    run_id = M.log_run(store, params={"model": "linear_regression", "loss": "huber",
+                                      "features": len(nums) + len(cats)},
                        metrics={"rmse": m["rmse"], "r2": m["r2"]}, tags={"model_path": path},
                        run_name="listings_price_regression")
     registry = M.ModelRegistry(spark, f"{root}/registry", store)
@@ -211,7 +217,7 @@ def listings_cross_validate(spark: SparkSession, data_dir: str, folds: int = 3)
     rows = []
     for f in range(folds):
         stages = M.feature_stages(nums, cats, one_hot=True, handle_invalid="skip")
-        stages.append(LinearRegression(featuresCol="features", labelCol="price"))
+        stages.append(price_learner())
         model = M.fit_pipeline(df.where(F.col("_fold") != f), stages)
         m = regression_metrics(_scored(model, df.where(F.col("_fold") == f)), "price", "prediction")
         rows.append((str(f), m["rows"], m["rmse"], m["mae"], m["r2"]))
