@@ -89,7 +89,7 @@ class VersionedTable:
         commits = self._all_commits()
         version = (max(r["version"] for r in commits) + 1) if commits else 0
         folder = f"{self.path}/version={version}"
-        df.write.mode("overwrite").parquet(folder)
+        df.write.mode("errorifexists").parquet(folder)
         rows = self.spark.read.schema(df.schema).parquet(folder).count()
         self._append_records([{
             "version": version, "committed_at": committed_at or _utcnow(), "operation": operation,

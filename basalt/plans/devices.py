@@ -27,7 +27,7 @@ def train_device_models(spark: SparkSession, readings: DataFrame, root: str) ->
     """Fit, store (one folder per device) and log one model per device; return the summary."""
     models = G.fit_linear_per_group(readings, "device_id", FEATURES, "label")
     models_path = f"{root}/models"
-    models.write.mode("overwrite").partitionBy("device_id").parquet(models_path)
+    models.write.mode("errorifexists").partitionBy("device_id").parquet(models_path)
     stored = spark.read.parquet(models_path)
     errors = G.training_error(readings, stored, "device_id", FEATURES, "label")
     summary = (stored.join(errors, "device_id")

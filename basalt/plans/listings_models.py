@@ -58,7 +58,7 @@ def train_price_model(spark: SparkSession, data_dir: str, root: str) -> dict:
     stages.append(price_learner())
     model = M.fit_pipeline(df.where(~is_test()), stages)
     path = f"{root}/model"
-    model.write().overwrite().save(path)
+    model.write().save(path)
     loaded = PipelineModel.load(path)
     test_scored = _scored(loaded, df.where(is_test()))
     m = regression_metrics(test_scored, "price", "prediction")
@@ -202,7 +202,7 @@ def listings_forest_tuned(spark: SparkSession, data_dir: str, out_dir: str | Non
     best = min(settings, key=lambda s: (s[2], s[0], s[1]))
     refit = Pipeline(stages=_tree_stages(nums, cats, _forest(best[0], best[1]))).fit(train)
     root = out_dir or new_work_dir(spark, "listings_forest_tuned")
-    refit.write().overwrite().save(f"{root}/best_model")
+    refit.write().save(f"{root}/best_model")
     test_rmse = _rmse_of(refit, df.where(is_test()))
     rows = [(d, t, s, (d, t) == best[:2], test_rmse if (d, t) == best[:2] else None)
             for d, t, s in settings]

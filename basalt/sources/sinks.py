@@ -7,15 +7,19 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 
 
 def write_parquet(df: DataFrame, path: str, *, files: int | None = None,
-                  mode: str = "overwrite") -> str:
-    """Write Parquet; ``files`` fixes the number of output files with one shuffle."""
+                  mode: str = "errorifexists") -> str:
+    """Write Parquet; ``files`` fixes the number of output files with one shuffle.
+
+    By default an existing target is an error, so a job never replaces data it
+    did not write; pass ``mode="overwrite"`` where replacing is the intent.
+    """
     out = df.repartition(files) if files else df
     out.write.mode(mode).parquet(path)
     return path
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
-                      mode: str = "overwrite") -> str:
+                      mode: str = "errorifexists") -> str:
     """One folder per value of ``partition_cols``.
 
     Rows are first clustered by the partition columns so each task writes few
@@ -48,7 +52,7 @@ def write_report(df: DataFrame, path: str, *, sort_by: list | None = None) -> st
     out = _report_ready(df)
     if sort_by:
         out = out.orderBy(*sort_by)
-    out.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    out.coalesce(1).write.mode("errorifexists").option("header", True).csv(path)
     return path
 
 

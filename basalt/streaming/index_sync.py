@@ -13,6 +13,7 @@ version or all at once gives the same index as a rebuild.
 
 from __future__ import annotations
 
+import uuid
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -117,8 +118,8 @@ class EmbeddingIndex:
                          .select(key, "text", "commit_version", "embedding"))
         to_encode = (new_rows.where(F.col("text").isNotNull())
                              .join(reuse.select(key), key, "left_anti"))
-        staged = self.table.path + f"/_staging_{target}"
-        to_encode.write.mode("overwrite").parquet(staged)
+        staged = self.table.path + f"/_staging_{target}_{uuid.uuid4().hex[:8]}"
+        to_encode.write.mode("errorifexists").parquet(staged)
         to_encode = self.spark.read.parquet(staged)
         encoded = encode_texts(to_encode, "text", self.encoder)
         kept = old.join(touched, key, "left_anti")
