@@ -150,3 +150,19 @@ def numeric_columns(df: DataFrame, only_double: bool = False) -> list[str]:
 
 def text_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+
+
+def pivot_wide(df: DataFrame, key: list[str], pivot_col: str, value_col: str,
+               values: list | None = None, agg: str = "first") -> DataFrame:
+    """Long to wide: one column per value of ``pivot_col``.
+
+    Give ``values`` to skip the extra pass Spark needs to discover them.
+    """
+    grouped = df.groupBy(*key).pivot(pivot_col, values)
+    return grouped.agg(getattr(F, agg)(value_col))
+
+
+def unpivot_long(df: DataFrame, key: list[str], columns: list[str], name: str = "name",
+                 value: str = "value") -> DataFrame:
+    """Wide to long: one row per key and listed column (NULL values kept)."""
+    return df.unpivot(key, columns, name, value)

@@ -47,19 +47,24 @@ def hashing_encoder(dim: int = 64) -> Encoder:
 
 def encode_texts(df: DataFrame, text_col: str, encoder: Encoder, out_col: str = "embedding",
                  batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Apply ``encoder`` to ``text_col`` in batches of ``batch_size`` texts inside each task."""
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-    schema = f"{fields}, `{out_col}` array<float>"
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+    """Add ``out_col`` = ``encoder`` applied to ``text_col``, ``batch_size`` texts per call.
+
+    An iterator pandas UDF: each task receives Arrow batches and calls the
+    encoder on slices of ``batch_size`` texts, so an encoder that loads a model
+    does so once per task, not once per row.
+    """
+    from pyspark.sql.functions import pandas_udf
+
+    @pandas_udf("array<float>")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            values = texts.tolist()
             vectors: list = []
-            texts = pdf[text_col].tolist()
-            for i in range(0, len(texts), batch_size):
-                vectors.extend(encoder(texts[i:i + batch_size]))
-            yield pdf.assign(**{out_col: [np.asarray(v, dtype=np.float32) for v in vectors]})
+            for i in range(0, len(values), batch_size):
+                vectors.extend(encoder(values[i:i + batch_size]))
+            yield pd.Series([np.asarray(v, dtype=np.float32) for v in vectors])
 
-    return df.mapInPandas(run, schema)
+    return df.withColumn(out_col, encode(F.col(text_col)))
 
 
 def current_rows(changes: DataFrame, key: str, text: str, kind: str = "_change_type",

@@ -126,3 +126,12 @@ def test_sequential_ids_are_dense_and_follow_the_order(spark):
     out = sequential_ids(df, ["k"], "rid").collect()
     assert sorted(r["rid"] for r in out) == list(range(1, 1001))
     assert all(r["rid"] == r["k"] + 1 for r in out)
+
+
+def test_basket_matrix_marks_each_item_once(spark):
+    baskets = spark.createDataFrame([(1, [10, 20]), (2, [20]), (3, [30, 10, 20])],
+                                    "basket bigint, items array<bigint>")
+    rows, vocab = B.basket_matrix(baskets)
+    got = {r["basket"]: sorted(vocab[i] for i in r["indicators"].indices) for r in rows.collect()}
+    assert got == {1: [10, 20], 2: [20], 3: [10, 20, 30]}
+    assert all(set(r["indicators"].values) == {1.0} for r in rows.collect())

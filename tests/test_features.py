@@ -173,3 +173,13 @@ def test_people_dedup_keeps_one_original_row(spark, tmp_path):
     import glob
 
     assert len(glob.glob(str(tmp_path / "out" / "*.parquet"))) <= 8
+
+
+def test_pivot_and_unpivot_round_trip(spark):
+    from basalt.operators.profiling import pivot_wide, unpivot_long
+
+    wide = spark.createDataFrame([(1, 2.0, None), (2, None, 5.0)], "id int, a double, b double")
+    long = unpivot_long(wide, ["id"], ["a", "b"], "name", "value")
+    assert long.count() == 4
+    back = pivot_wide(long, ["id"], "name", "value", values=["a", "b"])
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in wide.collect())
