@@ -132,6 +132,25 @@ class VersionedTable:
     def primary_keys(self, version: int | None = None) -> list[str]:
         return list(self.resolve(version)["primary_keys"] or [])
 
+    def describe(self, version: int | None = None) -> DataFrame:
+        """Columns, types and key membership of a version (default: latest)."""
+        rec = self.resolve(version)
+        keys = set(rec["primary_keys"] or [])
+        schema = StructType.fromJson(json.loads(rec["schema"]))
+        rows = [(i + 1, f.name, f.dataType.simpleString(), f.name in keys)
+                for i, f in enumerate(schema.fields)]
+        return self.spark.createDataFrame(
+            rows, "position int, column_name string, data_type string, is_key boolean")
+
+    def drop(self) -> list[int]:
+        """Drop the table: every live version is tombstoned and can no longer be read."""
+        live = [r["version"] for r in self.versions()]
+        if live:
+            self._append_records([{
+                "version": v, "committed_at": _utcnow(), "operation": "DROP", "rows": None,
+                "schema": None, "primary_keys": [], "expired": True} for v in live])
+        return live
+
     # ------------------------------------------------------------------ history and expiry
     def history(self) -> DataFrame:
         rows = [(r["version"], r["operation"], r["rows"], r["committed_at"]) for r in self.versions()]

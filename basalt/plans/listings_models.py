@@ -98,17 +98,26 @@ def listings_batch_scoring(spark: SparkSession, data_dir: str, out_dir: str | No
     return _scored(PipelineModel.load(paths.pop()), df)
 
 
-def listings_log_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def listings_log_price_regression(spark: SparkSession, data_dir: str,
+                                  out_dir: str | None = None) -> DataFrame:
     """Linear model of log(price); predictions exp'd back to the price scale."""
     df, nums, cats = model_frame(spark, data_dir)
     stages = M.feature_stages(nums, cats, one_hot=True, handle_invalid="skip")
     stages.append(LinearRegression(featuresCol="features", labelCol="_log_price"))
     train = df.where(~is_test()).withColumn("_log_price", F.log("price"))
     model = M.fit_pipeline(train, stages)
-    return _scored(model, df.where(is_test()), F.exp("prediction"))
+    root = out_dir or new_work_dir(spark, "listings_log_price")
+    scored = spark.read.parquet(write_parquet(_scored(model, df.where(is_test()), F.exp("prediction")),
+                                              f"{root}/predictions"))
+    m = regression_metrics(scored, "price", "prediction")
+    M.log_run(RunStore(spark, f"{root}/runs"), params={"model": "linear_regression", "label": "log(price)"},
+              metrics={"rmse": m["rmse"], "mae": m["mae"], "r2": m["r2"]},
+              run_name="listings_log_price_regression")
+    return scored
 
 
-def listings_ridge_regression(spark: SparkSession, data_dir: str, alpha: float = 0.9) -> DataFrame:
+def listings_ridge_regression(spark: SparkSession, data_dir: str, alpha: float = 0.9,
+                              out_dir: str | None = None) -> DataFrame:
     """L2-penalised linear model on the numeric columns.
 
     The objective is ||y - Xw||^2 + alpha ||w||^2 (intercept unpenalised);
@@ -123,7 +132,13 @@ def listings_ridge_regression(spark: SparkSession, data_dir: str, alpha: float =
                                    regParam=alpha / max(n, 1), elasticNetParam=0.0,
                                    standardization=False))
     model = M.fit_pipeline(train, stages)
-    return _scored(model, df.where(is_test()))
+    root = out_dir or new_work_dir(spark, "listings_ridge")
+    scored = spark.read.parquet(write_parquet(_scored(model, df.where(is_test())),
+                                              f"{root}/predictions"))
+    m = regression_metrics(scored, "price", "prediction")
+    M.log_run(RunStore(spark, f"{root}/runs"), params={"model": "ridge", "alpha": alpha},
+              metrics={"mse": m["mse"], "rmse": m["rmse"]}, run_name="listings_ridge_regression")
+    return scored
 
 
 # --------------------------------------------------------------------------- trees

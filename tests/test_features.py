@@ -183,3 +183,17 @@ def test_pivot_and_unpivot_round_trip(spark):
     assert long.count() == 4
     back = pivot_wide(long, ["id"], "name", "value", values=["a", "b"])
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in wide.collect())
+
+
+def test_feature_table_describe_and_drop(spark, sf001, tmp_path):
+    from basalt.plans import churn
+
+    path = str(tmp_path / "features")
+    churn.churn_feature_table(spark, sf001, path=path)
+    table = VersionedTable(spark, path)
+    desc = {r["column_name"]: (r["data_type"], r["is_key"]) for r in table.describe().collect()}
+    assert desc["customerID"] == ("string", True) and desc["tenure"] == ("double", False)
+    assert "Churn" not in desc
+    assert table.drop() == [0]
+    with pytest.raises(VersionError):
+        table.read()
