@@ -56,6 +56,13 @@ def write_report(df: DataFrame, path: str, *, sort_by: list | None = None) -> st
     return path
 
 
+def write_format(df: DataFrame, path: str, fmt: str, mode: str = "errorifexists",
+                 **options) -> str:
+    """Write in another file format (json, orc, csv, text, libsvm, ...) with its options."""
+    df.write.mode(mode).format(fmt).options(**options).save(path)
+    return path
+
+
 def run_discarding(df: DataFrame) -> None:
     """Run a plan to completion without storing or returning rows (the ``noop`` sink)."""
     df.write.format("noop").mode("overwrite").save()

@@ -39,3 +39,12 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str | None =
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
+
+
+def read_format(spark: SparkSession, path: str, fmt: str, schema: StructType | str | None = None,
+                **options) -> DataFrame:
+    """Read another file format (json, orc, csv, text, libsvm, ...) with its options."""
+    reader = spark.read.format(fmt).options(**options)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(path)
