@@ -136,6 +136,11 @@ def test_category_embeddings_ignore_the_label(spark, sf001):
            churn_models.churn_category_embeddings(spark, sf001).collect()}
     assert all(len(v) == 5 for v in out.values())
     assert len(out) == churn.subscribers(spark, sf001).count()
+    flipped = churn.subscribers(spark, sf001).withColumn(
+        "Churn", F.when(F.col("Churn") == "Yes", "No").otherwise("Yes"))
+    again = {r["customerID"]: list(r["embedding"]) for r in
+             churn_models.category_embeddings(flipped).collect()}
+    assert again == out
 
 
 def test_split_shares_within_error(spark, sf001):
@@ -147,3 +152,33 @@ def test_split_shares_within_error(spark, sf001):
     raw = listings.raw_listings(spark, sf001).count()
     sample = listings.listings_sample(spark, sf001).count()
     assert abs(sample - 0.1 * raw) <= 4 * math.sqrt(0.09 * raw) + 1
+
+
+def test_preparation_and_formula_outputs(spark, sf001):
+    prep = churn_models.churn_imputation_prep(spark, sf001)
+    assert prep.count() <= churn.subscribers(spark, sf001).count()
+    assert set(r["split"] for r in prep.select("split").distinct().collect()) <= {"train", "validate", "test"}
+    feature_cols = [c for c in prep.columns if c not in ("customerID", "split", "label")]
+    nulls = prep.select(*[F.count_if(F.col(c).isNull()).alias(c) for c in feature_cols]).first()
+    assert all(v == 0 for v in nulls)
+    formula = listings_models.listings_formula_features(spark, sf001)
+    sizes = {r[0] for r in formula.select(F.size("features")).distinct().collect()}
+    assert len(sizes) == 1
+
+
+def test_automatic_searches_rank_their_trials(spark, sf001):
+    ranked = churn_models.churn_auto_classify(spark, sf001).orderBy("rank").collect()
+    assert [r["rank"] for r in ranked] == list(range(1, len(ranked) + 1)) and ranked
+    f1 = [r["val_f1"] or 0.0 for r in ranked]
+    assert f1 == sorted(f1, reverse=True)
+    reg = listings_models.listings_auto_regress(spark, sf001).orderBy("rank").collect()
+    rmse = [r["val_rmse"] for r in reg]
+    assert rmse == sorted(rmse)
+
+
+def test_comment_vectors_are_unit_length_or_zero(spark, sf001):
+    from basalt.plans import comments
+
+    for r in comments.comment_embed(spark, sf001).collect():
+        n = math.sqrt(sum(x * x for x in r["embedding"]))
+        assert abs(n - 1) < 1e-5 or n == 0
