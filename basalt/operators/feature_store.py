@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from basalt.operators.snapshots import VersionedTable
 
@@ -150,3 +150,42 @@ def save_feature_table(table: VersionedTable, df: DataFrame, keys: list[str],
     """Check keys, then write ``df`` as the next version with its key recorded."""
     check_keys(df, keys)
     return table.write(df, operation, primary_keys=keys)
+
+
+def asof_join(labels: DataFrame, features: DataFrame, key: str, label_time: str,
+              feature_time: str, values: list[str]) -> DataFrame:
+    """For each label row, the latest feature row of its key at or before the label time.
+
+    Labels and features are unioned into one time-ordered stream per key; a
+    running ``last(..., ignorenulls)`` over that stream carries the newest
+    feature row (as one struct, so its columns stay together) forward to each
+    label.  On equal times the feature row sorts first, so a feature at
+    exactly the label time counts.  Later rows never leak backwards.
+    Output: the label columns plus ``values`` and ``feature_time`` of the pick
+    (NULL when the key has no earlier feature row).  The window is per key and
+    spills to disk, so a key with very many rows is slow but not memory-bound;
+    when one time applies to every key, filter then ``latest_rows`` instead.
+    """
+    label_cols = labels.columns
+    packed = F.struct(F.col(feature_time).alias("_t"), *[F.col(c) for c in values])
+    feats = features.select(
+        F.col(key).alias("_k"), F.col(feature_time).alias("_ts"), F.lit(0).alias("_side"),
+        packed.alias("_row"), F.lit(None).cast(labels.select(F.struct(*label_cols)).schema[0].dataType)
+        .alias("_label"))
+    labs = labels.select(
+        F.col(key).alias("_k"), F.col(label_time).alias("_ts"), F.lit(1).alias("_side"),
+        F.lit(None).cast(_packed_type(features, feature_time, values)).alias("_row"),
+        F.struct(*label_cols).alias("_label"))
+    stream = feats.unionByName(labs)
+    w = (Window.partitionBy("_k").orderBy("_ts", "_side")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    carried = stream.withColumn("_pick", F.last("_row", ignorenulls=True).over(w))
+    out = carried.where(F.col("_side") == 1)
+    return out.select(*[F.col(f"_label.{c}").alias(c) for c in label_cols],
+                      F.col("_pick._t").alias(feature_time),
+                      *[F.col(f"_pick.{c}").alias(c) for c in values])
+
+
+def _packed_type(features: DataFrame, feature_time: str, values: list[str]):
+    return features.select(F.struct(F.col(feature_time).alias("_t"),
+                                     *[F.col(c) for c in values])).schema[0].dataType

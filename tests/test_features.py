@@ -197,3 +197,17 @@ def test_feature_table_describe_and_drop(spark, sf001, tmp_path):
     assert table.drop() == [0]
     with pytest.raises(VersionError):
         table.read()
+
+
+def test_asof_join_takes_the_row_at_the_label_time(spark):
+    t = dt.datetime
+    feats = spark.createDataFrame([
+        ("a", t(2023, 1, 1), 1), ("a", t(2023, 1, 5), 5), ("a", t(2023, 1, 9), 9),
+        ("b", t(2023, 2, 1), 7)], "k string, ts timestamp_ntz, v int")
+    labels = spark.createDataFrame([
+        ("a", t(2023, 1, 5), "x"), ("a", t(2023, 1, 4), "y"), ("a", t(2022, 12, 1), "z"),
+        ("b", t(2023, 1, 1), "w"), ("c", t(2023, 1, 1), "u")], "k string, at timestamp_ntz, tag string")
+    out = FS.asof_join(labels, feats, "k", "at", "ts", ["v"])
+    got = {(r["k"], r["tag"]): r["v"] for r in out.collect()}
+    assert got == {("a", "x"): 5, ("a", "y"): 1, ("a", "z"): None, ("b", "w"): None, ("c", "u"): None}
+    assert out.count() == labels.count()
