@@ -2,9 +2,10 @@
 point-in-time lookup, change detection and training-set assembly.
 
 A feature table is a DataFrame with primary-key columns and no label,
-stored as versions of a ``VersionedTable``.  All operators are joins and
-aggregates on the key; none collects a key's rows in one place (``max_by`` is
-a partial aggregate, so a key with very many feed rows is reduced map-side).
+stored as versions of a ``VersionedTable``.  The operators are joins and
+aggregates on the key (``max_by`` is a partial aggregate, so a key with very
+many feed rows is reduced map-side); only the per-row point-in-time join uses
+a per-key window, which spills to disk rather than holding a key in memory.
 """
 
 from __future__ import annotations
