@@ -182,3 +182,20 @@ def test_comment_vectors_are_unit_length_or_zero(spark, sf001):
     for r in comments.comment_embed(spark, sf001).collect():
         n = math.sqrt(sum(x * x for x in r["embedding"]))
         assert abs(n - 1) < 1e-5 or n == 0
+
+
+def test_medallion_layers(spark, sf001, tmp_path):
+    root = str(tmp_path / "m")
+    preds = churn_models.churn_medallion(spark, sf001, root)
+    raw = spark.read.parquet(f"{root}/raw")
+    clean = spark.read.parquet(f"{root}/clean")
+    assert raw.count() == churn.subscribers(spark, sf001).count()
+    assert clean.join(raw, "customerID", "left_anti").count() == 0
+    assert preds.count() == clean.count()
+    split = churn.standard_split()
+    test = preds.join(clean.select("customerID", split.alias("s")), "customerID").where("s = 'test'")
+    acc = test.agg(F.avg((F.col("prediction") == F.col("Churn")).cast("double"))).first()[0]
+    train = preds.join(clean.select("customerID", split.alias("s")), "customerID").where("s = 'train'")
+    majority = train.groupBy("Churn").count().orderBy(F.col("count").desc()).first()["Churn"]
+    base = test.agg(F.avg((F.col("Churn") == majority).cast("double"))).first()[0]
+    assert acc >= base
