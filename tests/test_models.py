@@ -199,3 +199,18 @@ def test_medallion_layers(spark, sf001, tmp_path):
     majority = train.groupBy("Churn").count().orderBy(F.col("count").desc()).first()["Churn"]
     base = test.agg(F.avg((F.col("Churn") == majority).cast("double"))).first()[0]
     assert acc >= base
+
+
+def test_key_only_scoring_agrees_with_batch_scoring(spark, sf001, tmp_path):
+    by_key = churn_models.churn_score_by_key(spark, sf001, str(tmp_path / "k"))
+    batch = churn_models.churn_batch_scoring(spark, sf001, str(tmp_path / "b"))
+    keys = churn_models.keys_to_score(spark, sf001)
+    assert by_key.count() == keys.count()
+    merged = churn.merged_features(spark, sf001).select(
+        "customerID", *[F.col(c).cast("double").alias(f"m_{c}") for c in churn_models.SCORING_FEATURES])
+    same = batch.join(merged, "customerID")
+    for c in churn_models.SCORING_FEATURES:
+        same = same.where(F.col(c).eqNullSafe(F.col(f"m_{c}")))
+    compared = same.select("customerID", F.col("prediction").alias("batch")).join(by_key, "customerID")
+    assert compared.count() > 0
+    assert compared.where(F.col("batch") != F.col("prediction")).count() == 0
