@@ -214,3 +214,12 @@ def test_key_only_scoring_agrees_with_batch_scoring(spark, sf001, tmp_path):
     compared = same.select("customerID", F.col("prediction").alias("batch")).join(by_key, "customerID")
     assert compared.count() > 0
     assert compared.where(F.col("batch") != F.col("prediction")).count() == 0
+
+
+def test_random_split_share_and_repeatability(spark, sf001):
+    a = listings.listings_split_random(spark, sf001)
+    n = a.count()
+    train = a.where(F.col("split") == "train").count()
+    assert abs(train / n - 0.8) <= 4 * math.sqrt(0.16 / n) + 1 / n
+    b = listings.listings_split_random(spark, sf001)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))

@@ -53,3 +53,14 @@ def test_device_models_error_equals_scoring_error(spark, sf001):
         assert abs(r["mse"] - m["mse"]) <= 1e-6 * max(m["mse"], 1e-12)
         assert m["mse"] <= var[r["device_id"]] * (1 + 1e-9)
     assert scored.count() == readings.count()
+
+
+def test_every_usable_reading_of_each_device_is_used(spark, sf001):
+    from pyspark.sql import functions as F
+
+    readings = spark.read.parquet(f"{sf001}/readings.parquet")
+    usable = (readings.where(F.col("feature_1").isNotNull() & F.col("feature_2").isNotNull()
+                             & F.col("feature_3").isNotNull())
+                      .groupBy("device_id").count().collect())
+    models = {r["device_id"]: r["n_used"] for r in devices.device_models(spark, sf001).collect()}
+    assert models == {r["device_id"]: r["count"] for r in usable}
