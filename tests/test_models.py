@@ -223,3 +223,19 @@ def test_random_split_share_and_repeatability(spark, sf001):
     assert abs(train / n - 0.8) <= 4 * math.sqrt(0.16 / n) + 1 / n
     b = listings.listings_split_random(spark, sf001)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_tree_tuning_laws(spark, sf001, tmp_path):
+    rows = churn_models.churn_tree_tuning(spark, sf001, trials=4, out_dir=str(tmp_path / "t")).collect()
+    assert len(rows) <= 4 and sum(r["is_best"] for r in rows) == 1
+    best = next(r for r in rows if r["is_best"])
+    assert best["val_f1"] == max(r["val_f1"] for r in rows) and best["test_f1"] is not None
+    assert all(r["test_f1"] is None for r in rows if not r["is_best"])
+    assert all(r["criterion"] in ("gini", "entropy") and 5 <= r["max_depth"] <= 50
+               and 2 <= r["min_split"] <= 40 and 1 <= r["min_leaf"] <= 20 for r in rows)
+    from basalt.operators.experiments import RunStore
+
+    runs = RunStore(spark, str(tmp_path / "t" / "runs")).read()
+    parents = runs.where(F.col("parent_run_id").isNull()).count()
+    children = runs.where(F.col("parent_run_id").isNotNull()).select("parent_run_id").distinct().count()
+    assert parents == 1 and children == 1 and runs.count() == 1 + len(rows)
