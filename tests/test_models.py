@@ -239,3 +239,13 @@ def test_tree_tuning_laws(spark, sf001, tmp_path):
     parents = runs.where(F.col("parent_run_id").isNull()).count()
     children = runs.where(F.col("parent_run_id").isNotNull()).select("parent_run_id").distinct().count()
     assert parents == 1 and children == 1 and runs.count() == 1 + len(rows)
+
+
+def test_parallel_trials_are_each_logged(spark, sf001, tmp_path):
+    from basalt.operators.experiments import RunStore
+
+    out = listings_models.listings_parallel_trials(spark, sf001, depths=(2,), tree_counts=(10, 20),
+                                                   out_dir=str(tmp_path / "p"))
+    runs = RunStore(spark, str(tmp_path / "p" / "runs")).read()
+    assert runs.count() == out.count() == 2
+    assert out.where(F.col("val_rmse") < 0).count() == 0

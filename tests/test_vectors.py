@@ -64,3 +64,10 @@ def test_every_usable_reading_of_each_device_is_used(spark, sf001):
                       .groupBy("device_id").count().collect())
     models = {r["device_id"]: r["n_used"] for r in devices.device_models(spark, sf001).collect()}
     assert models == {r["device_id"]: r["count"] for r in usable}
+
+
+def test_kmeans_stores_centres_for_small_round_budgets(spark, sf001, tmp_path):
+    embeddings.embeddings_kmeans(spark, sf001, out_dir=str(tmp_path / "k")).count()
+    early = spark.read.parquet(str(tmp_path / "k" / "centres_by_rounds"))
+    counts = {r["rounds"]: r["count"] for r in early.groupBy("rounds").count().collect()}
+    assert counts == {1: 10, 2: 10, 3: 10}
