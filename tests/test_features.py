@@ -211,3 +211,18 @@ def test_asof_join_takes_the_row_at_the_label_time(spark):
     got = {(r["k"], r["tag"]): r["v"] for r in out.collect()}
     assert got == {("a", "x"): 5, ("a", "y"): 1, ("a", "z"): None, ("b", "w"): None, ("c", "u"): None}
     assert out.count() == labels.count()
+
+
+def test_snapshot_history_and_evolution(spark, sf001):
+    from basalt.plans import churn
+
+    hist = {r["version"]: (r["operation"], r["rows"]) for r in
+            churn.churn_snapshot_history(spark, sf001).collect()}
+    assert [hist[v][0] for v in (0, 1, 2)] == ["CREATE", "MERGE", "OVERWRITE"]
+    assert hist[0][1] == churn.subscribers(spark, sf001).count()
+    assert hist[2][1] == churn.churn_feature_latest(spark, sf001).count()
+    cols = {}
+    for r in churn.churn_snapshot_evolve(spark, sf001).collect():
+        cols.setdefault(r["version"], []).append(r["column_name"])
+    assert "support_calls" not in cols[0] and "support_calls" in cols[1]
+    assert "tenure" in cols[1] and "tenure" not in cols[2]
