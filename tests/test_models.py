@@ -86,10 +86,11 @@ def test_expensive_classifier(spark, sf001):
 
 
 def test_stream_equals_batch_and_model_lookup(spark, sf001, tmp_path):
-    stream = {r["id"]: r["prediction"] for r in
-              listings_models.listings_stream_scoring(spark, sf001, str(tmp_path / "s")).collect()}
+    streamed = listings_models.listings_stream_scoring(spark, sf001, str(tmp_path / "s")).collect()
+    stream = {r["id"]: r["prediction"] for r in streamed}
     batch = listings_models.listings_batch_scoring(spark, sf001, str(tmp_path / "b")).collect()
-    assert len(stream) == len({r["id"] for r in batch})
+    # the restart neither lost nor repeated rows: same multiset of ids as the batch
+    assert sorted(r["id"] for r in streamed) == sorted(r["id"] for r in batch)
     for r in batch:
         assert math.isclose(stream[r["id"]], r["prediction"], rel_tol=1e-9, abs_tol=1e-9)
 
