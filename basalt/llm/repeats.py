@@ -132,6 +132,18 @@ def maximal_repeats(texts: list[bytes], length: int = LENGTH) -> Iterator[tuple[
             stack.append([begin, size, before])
 
 
+def _joined(docs: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The same spans with those that overlap or touch in a document joined."""
+    order = np.lexsort((starts, docs))
+    docs, starts, stops = docs[order], starts[order], stops[order]
+    shift = np.cumsum(np.diff(docs, prepend=docs[:1]) != 0) << 32  # keeps documents apart
+    reached = np.maximum.accumulate(stops + shift)
+    new = np.ones(len(docs), dtype=bool)
+    new[1:] = starts[1:] + shift[1:] > reached[:-1]
+    last = np.append(np.flatnonzero(new)[1:], len(docs)) - 1
+    return docs[new], starts[new], (reached - shift)[last] if len(docs) else stops
+
+
 def _search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated passages of buckets; rows of one anchor lie together."""
     def spans(table: pa.Table) -> pa.RecordBatch:
@@ -146,6 +158,7 @@ def _search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             later = (docs != low) | (starts != starts[docs == low].min())
             found.append((docs[later], starts[later], starts[later] + size))
         docs, starts, stops = map(np.concatenate, zip(*found)) if found else (np.zeros(0, np.int64),) * 3
+        docs, starts, stops = _joined(docs, starts, stops)
         return pa.RecordBatch.from_arrays([pa.array(docs), pa.array(starts.astype(np.int32)),
                                            pa.array(stops.astype(np.int32))], ["doc_id", "start", "stop"])
 
