@@ -40,14 +40,18 @@ def int_flag_to_bool(c: Column) -> Column:
     return F.when(c == 1, F.lit(True)).when(c == 0, F.lit(False)).otherwise(F.lit(None).cast("boolean"))
 
 
+#: Digits with an optional sign, decimal point and exponent; no words such as NaN.
+DECIMAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+
+
 def parse_number(c: Column) -> Column:
-    """Text read as a number after trimming; blank or unreadable text gives NULL."""
-    return F.trim(c).try_cast("double")
+    """Text read as a decimal number after trimming white space; anything else gives NULL."""
+    return F.regexp_extract(c, rf"^\s*({DECIMAL})\s*$", 1).try_cast("double")
 
 
 def parse_currency(c: Column) -> Column:
     """'$1,200.00' -> 1200.0: drop '$' and ',' then parse; unreadable text gives NULL."""
-    return F.translate(c, "$,", "").try_cast("double")
+    return parse_number(F.translate(c, "$,", ""))
 
 
 def fill_by_type(df: DataFrame, number: float = 0.0, flag: bool = False,
@@ -137,5 +141,5 @@ def is_sentinel(c: Column, dtype) -> Column:
     if isinstance(dtype, (DoubleType, FloatType)):
         return F.isnan(c)
     if isinstance(dtype, StringType):
-        return F.lower(F.trim(c)).isin("", "null", "none", "nan", "n/a")
+        return F.lower(F.regexp_replace(c, r"^\s+|\s+$", "")).isin("", "null", "none", "nan", "n/a")
     return F.lit(False)

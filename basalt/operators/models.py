@@ -13,7 +13,7 @@ import math
 import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -25,10 +25,11 @@ def feature_stages(numeric: list[str], categories: list[str], *, one_hot: bool =
     """Index (and optionally one-hot encode) categories, then assemble one feature vector.
 
     ``handle_invalid='skip'`` drops rows whose category was unseen in
-    training; ``'keep'`` gives them an extra slot.
+    training; ``'keep'`` gives them an extra slot.  A missing number becomes
+    the median of the training rows, so no row is lost for it.
     """
-    stages = []
-    inputs = list(numeric)
+    inputs = [f"{c}__filled" for c in numeric]
+    stages = [Imputer(inputCols=numeric, outputCols=inputs, strategy="median")] if numeric else []
     if categories:
         idx = [f"{c}__idx" for c in categories]
         stages.append(StringIndexer(inputCols=categories, outputCols=idx,
@@ -40,7 +41,7 @@ def feature_stages(numeric: list[str], categories: list[str], *, one_hot: bool =
             inputs += ohe
         else:
             inputs += idx
-    stages.append(VectorAssembler(inputCols=inputs, outputCol=features, handleInvalid="skip"))
+    stages.append(VectorAssembler(inputCols=inputs, outputCol=features, handleInvalid="error"))
     return stages
 
 

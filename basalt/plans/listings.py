@@ -161,18 +161,26 @@ def neighbourhood_price_encoding(spark: SparkSession, data_dir: str) -> DataFram
     return out.select("id", "neighbourhood_cleansed", "neighbourhood_price")
 
 
+def numbered_copies(rows: DataFrame) -> DataFrame:
+    """Add ``copy``, the id and a running number among equal rows, however rows are partitioned."""
+    counted = rows.groupBy(*rows.columns).count()
+    return (counted.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "count")))
+            .withColumn("copy", F.concat_ws(":", "id", "copy")).drop("count"))
+
+
 def listings_split_random(spark: SparkSession, data_dir: str, seed: int = 42,
                           train_weight: float = 0.8) -> DataFrame:
-    """Seeded 80/20 train/test tags drawn from a hash of the listing id."""
-    df = clean_listings(spark, data_dir)
-    side = F.when(unit_hash("id", seed) < F.lit(train_weight), F.lit("train")).otherwise(F.lit("test"))
+    """Seeded 80/20 train/test tags; each copy of a repeated listing is drawn on its own."""
+    df = numbered_copies(clean_listings(spark, data_dir).select("id", "price"))
+    side = F.when(unit_hash("copy", seed) < F.lit(train_weight), F.lit("train")).otherwise(F.lit("test"))
     return df.select("id", "price", side.alias("split"))
 
 
 def listings_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1,
                     seed: int = 42) -> DataFrame:
     """Seeded Bernoulli sample of raw rows; every copy of a repeated row is drawn on its own."""
-    return raw_listings(spark, data_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    rows = numbered_copies(raw_listings(spark, data_dir))
+    return rows.where(unit_hash("copy", seed) < F.lit(fraction)).drop("copy")
 
 
 # --------------------------------------------------------------------------- baselines
@@ -369,7 +377,8 @@ FROM c LEFT JOIN m ON c.neighbourhood_cleansed = m.neighbourhood_cleansed
 
 LISTINGS_SPLIT_RANDOM_SQL = f"""
 SELECT id, price,
-       CASE WHEN CAST(('0x' || substr(md5('42:' || CAST(id AS VARCHAR)), 1, 8)) AS BIGINT)
+       CASE WHEN CAST(('0x' || substr(md5('42:' || CAST(id AS VARCHAR) || ':' || CAST(row_number()
+                 OVER (PARTITION BY id, price) AS VARCHAR)), 1, 8)) AS BIGINT)
                  / CAST(4294967296 AS DOUBLE) < 0.8 THEN 'train' ELSE 'test' END AS split
 FROM ({CLEAN_LISTINGS_SQL})
 """

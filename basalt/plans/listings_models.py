@@ -9,7 +9,7 @@ numeric inputs.  The standard split puts ``id mod 5 = 0`` in test.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import RFormula
+from pyspark.ml.feature import Imputer, RFormula
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import (
     DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor,
@@ -335,8 +335,12 @@ def listings_auto_regress(spark: SparkSession, data_dir: str, budget_seconds: fl
 
 def listings_formula_features(spark: SparkSession, data_dir: str,
                               formula: str = "price ~ . - id") -> DataFrame:
-    """Feature vector and label built from a model formula (categories one-hot encoded)."""
-    df, _, _ = model_frame(spark, data_dir)
+    """Feature vector and label built from a model formula (categories one-hot encoded).
+
+    Missing numbers become the median of the training rows.
+    """
+    df, nums, _ = model_frame(spark, data_dir)
+    df = Imputer(inputCols=nums, outputCols=nums, strategy="median").fit(df.where(~is_test())).transform(df)
     rf = RFormula(formula=formula, featuresCol="features", labelCol="label", handleInvalid="skip")
     out = rf.fit(df).transform(df)
     return out.select("id", vector_to_array("features").alias("features"), "label")

@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from basalt.sources.sinks import write_parquet
-from basalt.sources.tables import read_csv
 
 PEOPLE_SCHEMA = ("firstName string, middleName string, lastName string, gender string, "
                  "birthDate date, salary int, ssn string")
+# White space stays as it is; NULL has a mark of its own, and empty text is quoted.
+EXPORT_FORMAT = {"sep": ":", "header": True, "dateFormat": "yyyy-MM-dd", "nullValue": "\\N",
+                 "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 COLUMNS = ["firstName", "middleName", "lastName", "gender", "birthDate", "salary", "ssn"]
 
 
@@ -34,7 +36,7 @@ def dedup_people(df: DataFrame) -> DataFrame:
 
 def read_people_export(spark: SparkSession, path: str) -> DataFrame:
     """Read the colon-separated export with its header row and declared types."""
-    return read_csv(spark, path, sep=":", header=True, schema=PEOPLE_SCHEMA)
+    return (spark.read.schema(PEOPLE_SCHEMA).options(**EXPORT_FORMAT).option("mode", "FAILFAST").csv(path))
 
 
 def dedup_people_export(spark: SparkSession, export_path: str, out_path: str,

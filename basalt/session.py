@@ -48,8 +48,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder, creating a private one if unset.
 
     The folder named by ``spark.checkpoint.dir`` (or set earlier with
-    ``setCheckpointDir``) wins.  Only when neither exists, as in local runs,
-    a fresh folder is made and registered for the rest of the session.
+    ``setCheckpointDir``) wins.  Where neither exists a local session gets a
+    fresh folder for the rest of its time; on a cluster, whose machines would
+    not see such a folder, that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -59,6 +60,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
     local = tempfile.mkdtemp(prefix="basalt-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local

@@ -22,10 +22,10 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
                       mode: str = "errorifexists") -> str:
     """One folder per value of ``partition_cols``.
 
-    Rows are first clustered by the partition columns so each task writes few
-    folders (one file per folder per task instead of one per task per value).
+    Rows are first gathered by the partition columns so that each task writes
+    few folders; adaptive execution divides a large folder among several tasks.
     """
-    (df.repartition(*partition_cols)
+    (df.hint("rebalance", *partition_cols)
        .write.mode(mode).partitionBy(*partition_cols).parquet(path))
     return path
 
@@ -44,15 +44,15 @@ def _report_ready(df: DataFrame) -> DataFrame:
 
 
 def write_report(df: DataFrame, path: str, *, sort_by: list | None = None) -> str:
-    """Export a result as one CSV file with a header row, for spreadsheet users.
+    """Export a result as CSV with a header row in each file, for spreadsheet users.
 
-    Reports are small, final results; they are ordered with a global sort and
-    coalesced into one file.
+    A sorted report is written in parallel: the files follow each other in order,
+    and a small report is a single file.
     """
     out = _report_ready(df)
     if sort_by:
         out = out.orderBy(*sort_by)
-    out.coalesce(1).write.mode("errorifexists").option("header", True).csv(path)
+    out.write.mode("errorifexists").option("header", True).csv(path)
     return path
 
 

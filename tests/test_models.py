@@ -250,3 +250,44 @@ def test_parallel_trials_are_each_logged(spark, sf001, tmp_path):
     runs = RunStore(spark, str(tmp_path / "p" / "runs")).read()
     assert runs.count() == out.count() == 2
     assert out.where(F.col("val_rmse") < 0).count() == 0
+
+
+def test_price_models_keep_rows_with_missing_numbers(spark, data_root):
+    import os
+
+    from basalt.plans import listings_models as LM
+
+    odd = os.path.join(data_root, "odd")
+    df, nums, _ = LM.model_frame(spark, odd)
+    test = df.where("id % 5 = 0")
+    assert test.where(" OR ".join(f"{c} IS NULL" for c in nums)).count() > 0
+    assert LM.listings_tree_regression(spark, odd).count() == test.count()
+
+
+def test_batch_scoring_appends_to_one_table(spark, sf0001, tmp_path):
+    from basalt.plans.churn_models import churn_batch_scoring
+
+    first = churn_batch_scoring(spark, sf0001, out_dir=str(tmp_path)).count()
+    churn_batch_scoring(spark, sf0001, out_dir=str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "inference")).count() == 2 * first
+    versions = spark.read.parquet(str(tmp_path / "run" / "registry")).where("event_type = 'CREATED'")
+    assert sorted(r["version"] for r in versions.collect()) == [1, 2]
+
+
+def test_copies_of_a_listing_are_drawn_independently(spark):
+    from basalt.functions.keys import unit_hash
+    from basalt.plans.listings import numbered_copies
+
+    rows = spark.createDataFrame([(1, 5.0)] * 1000, "id long, price double")
+    drawn = [numbered_copies(rows.repartition(n)).where(unit_hash("copy", 42) < 0.8).count() for n in (1, 7)]
+    assert drawn[0] == drawn[1] and 700 < drawn[0] < 900
+
+
+def test_only_decimal_numbers_parse(spark):
+    from pyspark.sql import functions as F
+
+    from basalt.operators.cleaning import parse_currency
+
+    texts = ["$1,200.00", " 5\t", "NaN", "12d", "Infinity", "", ".5", "-3e2", None]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_currency(F.col("t"))).collect()
+    assert [r[0] for r in got] == [1200.0, 5.0, None, None, None, None, 0.5, -300.0, None]
