@@ -28,6 +28,8 @@ WORDS = 5
 BANDS, BAND_HASHES = 32, 4
 #: Sketches of texts with a similarity of 0.75 agree in fewer of 128 hashes once in 100,000 times.
 LEAST_AGREEMENT = 74
+#: Document ids that are broadcast at most; 8 bytes each.
+SENT_IDS = 1_000_000
 _RANDOM = np.random.default_rng(19)
 _FACTORS = _RANDOM.integers(0, 1 << 32, (BANDS * BAND_HASHES, 1), dtype=np.uint32) | np.uint32(1)
 _SHIFTS = _RANDOM.integers(0, 1 << 32, (BANDS * BAND_HASHES, 1), dtype=np.uint32)
@@ -91,8 +93,15 @@ def _confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def confirmed_links(documents: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (u, v) of document ids whose texts have a similarity of at least 0.75."""
-    texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
+    """The pairs (u, v) of document ids whose texts have a similarity of at least 0.75.
+
+    ``pairs`` is read twice and should be stored.  Only texts that it names are
+    shuffled, unless it names too many to send their ids to every task.
+    """
+    ids = pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
+    texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
+    texts = texts.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "doc_id", "left_semi")
+    texts = texts.dropDuplicates(["doc_id"])
     both = (pairs.join(texts.toDF("u", "text_u"), "u").join(texts.toDF("v", "text_v"), "v")
             .select("u", "v", "text_u", "text_v"))
     return both.mapInArrow(_confirm, "u long, v long")
@@ -125,16 +134,16 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     found = connected_components(links)
     placed = classes.join(found, classes["class"] == found["node"], "left").select(
         "class", "n", "minima", F.coalesce("component", "class").alias("component"))
-    members = placed.select("class", "n", "component", "minima", F.explode(bands).alias("band"))
+    members = placed.select("class", "n", "component", F.explode(bands).alias("band"))
     mixed = (members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("band"))
-    left = members.join(mixed, "band")
+    left = members.join(mixed, "band").join(classes.select("class", "minima"), "class")
     right = left.select("band", *[F.col(c).alias(f"{c}_v") for c in ("class", "n", "component", "minima")])
     agreeing = F.size(F.filter(F.zip_with("minima", "minima_v", lambda a, b: a == b), lambda same: same))
     across = (left.join(right, (left["band"] == right["band"]) & (F.col("component") > F.col("component_v"))
                         & F.expr(near) & (agreeing >= LEAST_AGREEMENT))
               .select(F.col("class").alias("u"), F.col("class_v").alias("v")).distinct()
-              .join(starred, ["u", "v"], "left_anti"))
+              .join(starred, ["u", "v"], "left_anti").checkpoint())
     more = confirmed_links(documents, across).checkpoint()
 
     # the second links join whole components of the first
