@@ -4,8 +4,9 @@ A text's set holds its distinct runs of five words.  Texts with equal sets form
 one class; a class is sketched by the least values of many universal hashes.
 Classes that agree in all hashes of a band are candidates:
 
-1. each is compared with the smallest class of its band, which links most
-   copies without forming all pairs of a group;
+1. in each round, all classes of a band are compared with one of them, drawn
+   anew, unless they are in its component already.  That links most copies of a
+   large group without forming all its pairs, and goes on while it pays;
 2. where a band still holds several components, classes of different
    components are compared if their sketches agree well enough.
 
@@ -28,6 +29,8 @@ WORDS = 5
 BANDS, BAND_HASHES = 32, 4
 #: Sketches of texts with a similarity of 0.75 agree in fewer of 128 hashes once in 100,000 times.
 LEAST_AGREEMENT = 74
+#: A similarity of 0.75 needs sets of like size.
+NEAR = "4 * least(n, n_v) >= 3 * greatest(n, n_v)"
 #: Document ids that are broadcast at most; 8 bytes each.
 SENT_IDS = 1_000_000
 _RANDOM = np.random.default_rng(19)
@@ -107,6 +110,16 @@ def confirmed_links(documents: DataFrame, pairs: DataFrame) -> DataFrame:
     return both.mapInArrow(_confirm, "u long, v long")
 
 
+def _merged(placed: DataFrame, links: DataFrame) -> DataFrame:
+    """The classes with the components that ``links`` (u, v) between them join made one."""
+    root = placed.select("class", "component")
+    bridges = (links.join(root.toDF("u", "root_u"), "u").join(root.toDF("v", "root_v"), "v")
+               .select(F.col("root_u").alias("u"), F.col("root_v").alias("v")))
+    joined = connected_components(bridges).toDF("component", "joined")
+    return placed.join(joined, "component", "left").select(
+        "class", "n", "minima", F.coalesce("joined", "component").alias("component"))
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Group documents (doc_id, text) whose shingle sets are alike.
 
@@ -123,17 +136,22 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                     F.any_value("minima").alias("minima")).checkpoint())
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(
         i, F.slice("minima", i * BAND_HASHES + 1, BAND_HASHES)))
-    members = classes.select("class", "n", F.explode(bands).alias("band"))
-    hubs = (members.groupBy("band").agg(F.min(F.struct("class", "n")).alias("hub"), F.count("*").alias("size"))
-            .where("size > 1").select("band", F.col("hub.class").alias("v"), F.col("hub.n").alias("n_v")))
-    near = "4 * least(n, n_v) >= 3 * greatest(n, n_v)"
-    starred = (members.join(hubs, "band").where("class <> v").where(near)
-               .select(F.col("class").alias("u"), "v").distinct().checkpoint())
-    links = confirmed_links(documents, starred).checkpoint()
-
-    found = connected_components(links)
-    placed = classes.join(found, classes["class"] == found["node"], "left").select(
-        "class", "n", "minima", F.coalesce("component", "class").alias("component"))
+    placed = classes.withColumn("component", F.col("class"))
+    turn = 0
+    while True:
+        hub = F.struct(F.xxhash64(F.lit(turn), "class"), "class", "n", "component")
+        members = placed.select("class", "n", "component", F.explode(bands).alias("band"))
+        hubs = (members.groupBy("band").agg(F.min(hub).alias("hub"), F.min("component").alias("low"),
+                                            F.max("component").alias("high")).where("low < high"))
+        pairs = (members.join(hubs.select("band", "hub.class", "hub.n", "hub.component").toDF("band", "v", "n_v", "component_v"),
+                              "band").where("component <> component_v").where(NEAR)
+                 .select(F.col("class").alias("u"), "v").distinct().checkpoint())
+        links = confirmed_links(documents, pairs).checkpoint()
+        placed = _merged(placed, links).checkpoint()
+        turn += 1
+        if 10 * links.count() <= pairs.count():
+            break
+
     members = placed.select("class", "n", "component", F.explode(bands).alias("band"))
     mixed = (members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("band"))
@@ -141,18 +159,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     right = left.select("band", *[F.col(c).alias(f"{c}_v") for c in ("class", "n", "component", "minima")])
     agreeing = F.size(F.filter(F.zip_with("minima", "minima_v", lambda a, b: a == b), lambda same: same))
     across = (left.join(right, (left["band"] == right["band"]) & (F.col("component") > F.col("component_v"))
-                        & F.expr(near) & (agreeing >= LEAST_AGREEMENT))
-              .select(F.col("class").alias("u"), F.col("class_v").alias("v")).distinct()
-              .join(starred, ["u", "v"], "left_anti").checkpoint())
-    more = confirmed_links(documents, across).checkpoint()
-
-    # the second links join whole components of the first
-    roots = found.select(F.col("node").alias("class"), "component")
-    bridges = (more.join(roots.toDF("u", "root_u"), "u", "left").join(roots.toDF("v", "root_v"), "v", "left")
-               .select(F.coalesce("root_u", "u").alias("u"), F.coalesce("root_v", "v").alias("v")))
-    merged = connected_components(bridges)
-    final = (placed.join(merged, placed["component"] == merged["node"], "left")
-             .select("class", F.coalesce(merged["component"], placed["component"]).alias("component_id")))
+                        & F.expr(NEAR) & (agreeing >= LEAST_AGREEMENT))
+              .select(F.col("class").alias("u"), F.col("class_v").alias("v")).distinct().checkpoint())
+    final = _merged(placed, confirmed_links(documents, across)).select("class", F.col("component").alias("component_id"))
     groups = classes.select("set_a", "set_b", "class").join(final, "class").drop("class")
     out = sketches.drop("minima").join(groups, ["set_a", "set_b"], "left")
     out = out.withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")))
