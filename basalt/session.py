@@ -13,9 +13,13 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_RELEASE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Settings the library relies on: UTC for all date arithmetic, ANSI SQL so a
 # bad cast fails instead of silently producing NULL, and adaptive execution
 # for runtime re-planning (partition coalescing, skew splits, broadcast
@@ -81,3 +85,19 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder for one run of one job."""
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete the shuffle files of every query run inside as soon as it ends.
+
+    Jobs of many steps that store each step would otherwise fill the executors'
+    disks with files nobody reads again.  A query that is run a second time
+    computes its shuffles anew.
+    """
+    before = spark.conf.get(_RELEASE)
+    spark.conf.set(_RELEASE, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE, before)
