@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from basalt.llm.components import connected_components
 from basalt.llm.text import LOWER, Digests, byte_slices, mix, word_bounds
-from basalt.session import checkpoint_dir
+from basalt.session import checkpoint_dir, shuffles_released
 
 WORDS = 5
 BANDS, BAND_HASHES = 32, 4
@@ -92,11 +92,11 @@ def _confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 other = next(others)
             common = len(np.intersect1d(own, other, assume_unique=True))
             keep.append(100 * common >= 75 * (len(own) + len(other) - common))
-        yield batch.select(["u", "v"]).filter(pa.array(keep, pa.bool_()))
+        yield batch.drop_columns(["text_u", "text_v"]).filter(pa.array(keep, pa.bool_()))
 
 
 def confirmed_links(documents: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (u, v) of document ids whose texts have a similarity of at least 0.75.
+    """The rows of ``pairs`` whose documents u and v have a similarity of at least 0.75.
 
     ``pairs`` is read twice and should be stored.  Only texts that it names are
     shuffled, unless it names too many to send their ids to every task.
@@ -106,17 +106,14 @@ def confirmed_links(documents: DataFrame, pairs: DataFrame) -> DataFrame:
     texts = texts.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "doc_id", "left_semi")
     texts = texts.dropDuplicates(["doc_id"])
     both = (pairs.join(texts.toDF("u", "text_u"), "u").join(texts.toDF("v", "text_v"), "v")
-            .select("u", "v", "text_u", "text_v"))
-    return both.mapInArrow(_confirm, "u long, v long")
+            .select(*pairs.columns, "text_u", "text_v"))
+    return both.mapInArrow(_confirm, pairs.schema)
 
 
 def _merged(placed: DataFrame, links: DataFrame) -> DataFrame:
-    """The classes with the components that ``links`` (u, v) between them join made one."""
-    root = placed.select("class", "component")
-    bridges = (links.join(root.toDF("u", "root_u"), "u").join(root.toDF("v", "root_v"), "v")
-               .select(F.col("root_u").alias("u"), F.col("root_v").alias("v")))
-    joined = connected_components(bridges).toDF("component", "joined")
-    return placed.join(joined, "component", "left").select(
+    """The classes with the components that ``links`` between them join made one."""
+    joined = connected_components(links.select(F.col("component").alias("u"), F.col("component_v").alias("v")))
+    return placed.join(joined.toDF("component", "joined"), "component", "left").select(
         "class", "n", "minima", F.coalesce("joined", "component").alias("component"))
 
 
@@ -129,23 +126,34 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     doc_id.  Repeated rows are repeated in the result.
     """
     checkpoint_dir(documents.sparkSession)
-    sketches = documents.select("doc_id", "text").mapInArrow(
-        _sketch, "doc_id long, n_shingles long, set_a long, set_b long, minima array<int>").checkpoint()
+    with shuffles_released(documents.sparkSession):
+        sketches = documents.select("doc_id", "text").mapInArrow(
+            _sketch, "doc_id long, n_shingles long, set_a long, set_b long, minima array<int>").checkpoint()
+        final = _components(documents, sketches).checkpoint()
+    out = sketches.drop("minima").join(final, ["set_a", "set_b"], "left")
+    out = out.withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")))
+    out = out.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    return out.select("doc_id", "n_shingles", "component_id",
+                      F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
+
+
+def _components(documents: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The component_id of every shingle set (set_a, set_b)."""
     classes = (sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_a", "set_b")
                .agg(F.min("doc_id").alias("class"), F.any_value("n_shingles").alias("n"),
                     F.any_value("minima").alias("minima")).checkpoint())
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(
         i, F.slice("minima", i * BAND_HASHES + 1, BAND_HASHES)))
-    placed = classes.withColumn("component", F.col("class"))
+    placed = classes.select("class", "n", "minima", F.col("class").alias("component"))
     turn = 0
     while True:
         hub = F.struct(F.xxhash64(F.lit(turn), "class"), "class", "n", "component")
         members = placed.select("class", "n", "component", F.explode(bands).alias("band"))
         hubs = (members.groupBy("band").agg(F.min(hub).alias("hub"), F.min("component").alias("low"),
                                             F.max("component").alias("high")).where("low < high"))
-        pairs = (members.join(hubs.select("band", "hub.class", "hub.n", "hub.component").toDF("band", "v", "n_v", "component_v"),
-                              "band").where("component <> component_v").where(NEAR)
-                 .select(F.col("class").alias("u"), "v").distinct().checkpoint())
+        hubs = hubs.select("band", "hub.class", "hub.n", "hub.component").toDF("band", "v", "n_v", "component_v")
+        pairs = (members.join(hubs, "band").where("component <> component_v").where(NEAR)
+                 .select(F.col("class").alias("u"), "v", "component", "component_v").distinct().checkpoint())
         links = confirmed_links(documents, pairs).checkpoint()
         placed = _merged(placed, links).checkpoint()
         turn += 1
@@ -160,11 +168,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     agreeing = F.size(F.filter(F.zip_with("minima", "minima_v", lambda a, b: a == b), lambda same: same))
     across = (left.join(right, (left["band"] == right["band"]) & (F.col("component") > F.col("component_v"))
                         & F.expr(NEAR) & (agreeing >= LEAST_AGREEMENT))
-              .select(F.col("class").alias("u"), F.col("class_v").alias("v")).distinct().checkpoint())
-    final = _merged(placed, confirmed_links(documents, across)).select("class", F.col("component").alias("component_id"))
-    groups = classes.select("set_a", "set_b", "class").join(final, "class").drop("class")
-    out = sketches.drop("minima").join(groups, ["set_a", "set_b"], "left")
-    out = out.withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")))
-    out = out.withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    return out.select("doc_id", "n_shingles", "component_id",
-                      F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
+              .select(F.col("class").alias("u"), F.col("class_v").alias("v"), "component", "component_v")
+              .distinct().checkpoint())
+    final = _merged(placed, confirmed_links(documents, across))
+    return classes.join(final.select("class", F.col("component").alias("component_id")), "class").select(
+        "set_a", "set_b", "component_id")
