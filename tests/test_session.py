@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from basalt.operators.rowid import sequential_ids
-from basalt.session import checkpoint_dir, new_work_dir, work_root
+from basalt.session import checkpoint_dir, new_work_dir, shuffles_released, work_root
 
 
 def test_work_folders_live_under_the_checkpoint_folder(spark):
@@ -30,3 +31,18 @@ def test_numbering_is_stable_when_read_again(spark):
     first = sorted((r["k"], r["rid"]) for r in ids.collect())
     second = sorted((r["k"], r["rid"]) for r in ids.collect())
     assert first == second and [r for _, r in first] == list(range(1, 5001))
+
+
+def test_released_shuffles_leave_results_readable_and_the_setting_as_it_was(spark):
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    counts = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    with shuffles_released(spark):
+        assert spark.conf.get(name) == "true"
+        stored = counts.checkpoint()
+        assert counts.count() == 7
+    assert spark.conf.get(name) == before
+    assert sorted(stored.collect()) == sorted(counts.collect())
+    with pytest.raises(ValueError), shuffles_released(spark):
+        raise ValueError
+    assert spark.conf.get(name) == before
