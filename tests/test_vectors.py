@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from basalt.operators import vectors as V
 from basalt.plans import devices, embeddings
@@ -71,3 +72,14 @@ def test_kmeans_stores_centres_for_small_round_budgets(spark, sf001, tmp_path):
     early = spark.read.parquet(str(tmp_path / "k" / "centres_by_rounds"))
     counts = {r["rounds"]: r["count"] for r in early.groupBy("rounds").count().collect()}
     assert counts == {1: 10, 2: 10, 3: 10}
+
+
+def test_search_refuses_too_many_query_values_before_fetching_them(spark, monkeypatch):
+    monkeypatch.setattr(V, "MAX_QUERY_VALUES", 5)
+    rows = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [1.0, 1.0])], "id long, v array<double>")
+    fetch = type(rows).collect
+    fetched = []
+    monkeypatch.setattr(type(rows), "collect", lambda df: fetched.append(df.columns) or fetch(df))
+    with pytest.raises(ValueError, match="broadcast budget"):
+        V.cosine_top_k(rows, rows, cand_id="id", cand_vec="v", query_id="id", query_vec="v")
+    assert ["id", "v"] not in fetched
