@@ -8,7 +8,8 @@ Classes that agree in all hashes of a band are candidates:
    anew, unless they are in its component already.  That links most copies of a
    large group without forming all its pairs, and goes on while it pays;
 2. where a band still holds several components, classes of different
-   components are compared if their sketches agree well enough.
+   components are compared if their sketches agree well enough and the parities
+   of their sets differ in few enough bits.
 
 Every link is confirmed on the full sets of both texts.
 """
@@ -29,6 +30,12 @@ WORDS = 5
 BANDS, BAND_HASHES = 32, 4
 #: Sketches of texts with a similarity of 0.75 agree in fewer of 128 hashes once in 100,000 times.
 LEAST_AGREEMENT = 74
+#: Bits of a set's parity: bit i tells whether an odd number of its shingles fall on i.
+PARITY_BITS = 1024
+#: Shingles that only one of two sets holds are a seventh of both sizes at most if the similarity is
+#: 0.75 or more.  Parities never differ in more bits than there are such shingles, so no link is lost.
+FEW_DIFFER = "7 * ({}) <= n + n_v".format(
+    " + ".join(f"bit_count(parity[{i}] ^ parity_v[{i}])" for i in range(PARITY_BITS // 64)))
 #: A similarity of 0.75 needs sets of like size.
 NEAR = "4 * least(n, n_v) >= 3 * greatest(n, n_v)"
 #: Document ids that are broadcast at most; 8 bytes each.
@@ -70,14 +77,20 @@ def _minima(shingles: np.ndarray) -> np.ndarray:
     return least.view(np.int32)
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    falls = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((falls % 2).astype(bool)).view(np.int64)
+
+
 def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [(len(s), int(s.sum(dtype=np.uint64).view(np.int64)), int(mix(s).sum(dtype=np.uint64).view(np.int64)),
-                 _minima(s)) for s in shingle_sets(batch.column(1))]
-        counts, one, two, minima = zip(*sets) if sets else ((), (), (), ())
+                 _minima(s), _parity(s)) for s in shingle_sets(batch.column(1))]
+        counts, one, two, minima, parity = zip(*sets) if sets else ((), (), (), (), ())
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(counts, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()),
-             pa.array(list(minima), pa.list_(pa.int32()))], ["doc_id", "n_shingles", "set_a", "set_b", "minima"])
+             pa.array(list(minima), pa.list_(pa.int32())), pa.array(list(parity), pa.list_(pa.int64()))],
+            ["doc_id", "n_shingles", "set_a", "set_b", "minima", "parity"])
 
 
 def _confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,9 +141,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     checkpoint_dir(documents.sparkSession)
     with shuffles_released(documents.sparkSession):
         sketches = documents.select("doc_id", "text").mapInArrow(
-            _sketch, "doc_id long, n_shingles long, set_a long, set_b long, minima array<int>").checkpoint()
+            _sketch, "doc_id long, n_shingles long, set_a long, set_b long, minima array<int>, parity array<long>"
+        ).checkpoint()
         final = _components(documents, sketches).checkpoint()
-    out = sketches.drop("minima").join(final, ["set_a", "set_b"], "left")
+    out = sketches.drop("minima", "parity").join(final, ["set_a", "set_b"], "left")
     out = out.withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")))
     out = out.withColumn("component_id", F.coalesce("component_id", "doc_id"))
     return out.select("doc_id", "n_shingles", "component_id",
@@ -141,7 +155,7 @@ def _components(documents: DataFrame, sketches: DataFrame) -> DataFrame:
     """The component_id of every shingle set (set_a, set_b)."""
     classes = (sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_a", "set_b")
                .agg(F.min("doc_id").alias("class"), F.any_value("n_shingles").alias("n"),
-                    F.any_value("minima").alias("minima")).checkpoint())
+                    F.any_value("minima").alias("minima"), F.any_value("parity").alias("parity")).checkpoint())
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(
         i, F.slice("minima", i * BAND_HASHES + 1, BAND_HASHES)))
     placed = classes.select("class", "n", "minima", F.col("class").alias("component"))
@@ -163,11 +177,11 @@ def _components(documents: DataFrame, sketches: DataFrame) -> DataFrame:
     members = placed.select("class", "n", "component", F.explode(bands).alias("band"))
     mixed = (members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("band"))
-    left = members.join(mixed, "band").join(classes.select("class", "minima"), "class")
-    right = left.select("band", *[F.col(c).alias(f"{c}_v") for c in ("class", "n", "component", "minima")])
+    left = members.join(mixed, "band").join(classes.select("class", "minima", "parity"), "class")
+    right = left.select("band", *[F.col(c).alias(f"{c}_v") for c in ("class", "n", "component", "minima", "parity")])
     agreeing = F.size(F.filter(F.zip_with("minima", "minima_v", lambda a, b: a == b), lambda same: same))
     across = (left.join(right, (left["band"] == right["band"]) & (F.col("component") > F.col("component_v"))
-                        & F.expr(NEAR) & (agreeing >= LEAST_AGREEMENT))
+                        & F.expr(NEAR) & F.expr(FEW_DIFFER) & (agreeing >= LEAST_AGREEMENT))
               .select(F.col("class").alias("u"), F.col("class_v").alias("v"), "component", "component_v")
               .distinct().checkpoint())
     final = _merged(placed, confirmed_links(documents, across))

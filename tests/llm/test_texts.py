@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from basalt.llm.components import connected_components
 from basalt.llm.decontamination import find_contamination
 from basalt.llm.mixing import mixed_documents, schedule
-from basalt.llm.near_duplicates import near_duplicates
+from basalt.llm.near_duplicates import _parity, near_duplicates
 from basalt.llm.personal_data import find_personal_data
 from basalt.llm.repeats import maximal_repeats, remove_repeats
 
@@ -107,6 +107,14 @@ def test_near_duplicates_match_all_pairs(spark, seed):
     assert [found[i]["kept"] for i in range(len(rows))] == [g == i for i, g in enumerate(group)]
 
 
+def test_parities_differ_in_no_more_bits_than_sets_in_shingles():
+    random = np.random.default_rng(5)
+    for size in (0, 1, 60, 3000):
+        shared, one, two = (random.integers(0, 1 << 63, n, dtype=np.uint64) for n in (4 * size, size, size // 2))
+        pair = [_parity(np.union1d(shared, own)) for own in (one, two)]
+        assert np.bitwise_count((pair[0] ^ pair[1]).view(np.uint64)).sum() <= len(one) + len(two)
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 150)] + [(7, 7), (5, 4), (None, 3)]
     found = dict(connected_components(spark.createDataFrame(links, "u long, v long")).collect())
