@@ -44,6 +44,32 @@ def comment_index_sync(spark: SparkSession, data_dir: str, encoder: Encoder | No
     return index.read().select(KEY, "text", "commit_version", "embedding")
 
 
+def comment_terms_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month, how many live comments use each word, and their share."""
+    return terms_monthly(_feed(spark, data_dir))
+
+
+def terms_monthly(feed: DataFrame) -> DataFrame:
+    """Monthly word use in the live comments of a change feed.
+
+    A word is a run of letters and combining marks in lower case.  A comment
+    counts once for each of its words, in the month of its last change.
+    """
+    written = F.when(F.col("_change_type").isin("insert", "update_postimage"),
+                     F.struct("_commit_version", "_commit_timestamp", TEXT))
+    deleted = F.when(F.col("_change_type") == "delete", F.col("_commit_version"))
+    last = feed.groupBy(KEY).agg(F.max(written).alias("last"), F.max(deleted).alias("deleted"))
+    live = last.where("last IS NOT NULL AND (deleted IS NULL OR deleted < last._commit_version)")
+    texts = live.select(F.date_format("last._commit_timestamp", "yyyy-MM").alias("month"),
+                        F.lower(f"last.{TEXT}").alias("text")).where("text IS NOT NULL")
+    words = F.array_distinct(F.regexp_extract_all("text", F.lit(r"([\p{L}\p{M}]+)"), F.lit(1)))
+    used = (texts.select("month", F.explode(words).alias("word")).groupBy("month", "word")
+            .agg(F.count("*").alias("comments")))
+    months = texts.groupBy("month").agg(F.count("*").alias("total"))
+    return used.join(months, "month").select("month", "word", "comments",
+                                             (F.col("comments") / F.col("total")).alias("share"))
+
+
 # --------------------------------------------------------------------------- equivalent SQL
 # The live comments in plain SQL (DuckDB dialect); the tests compare the index's keys,
 # texts and versions with it.

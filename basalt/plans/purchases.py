@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from basalt.operators import baskets as B
 from basalt.operators.rowid import sequential_ids
-from basalt.session import new_work_dir
+from basalt.session import checkpoint_dir, new_work_dir
 from basalt.sources.sinks import write_partitioned, write_parquet, write_report
 from basalt.sources.tables import read_table
 
@@ -188,6 +188,52 @@ def baskets_windowed(spark: SparkSession, data_dir: str, gap_days: int = 60,
     return b.select("basket_id", CUSTOMER, "opened", "items", "n_items")
 
 
+def basket_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The 60-day baskets as rows of a basket-by-product indicator matrix.
+
+    ``positions`` lists the columns that hold true; columns follow the product
+    ids as text.  ``<out_dir>/columns`` says which product each column stands for.
+    """
+    root = out_dir or new_work_dir(spark, "basket_matrix")
+    baskets = B.windowed_baskets(_purchases(spark, data_dir), CUSTOMER, DAY, PRODUCT)
+    held = spark.read.parquet(write_parquet(
+        baskets.select(CUSTOMER, "opened", F.explode("items").alias(PRODUCT)), f"{root}/held"))
+    numbered = sequential_ids(held.select(PRODUCT).distinct(), [F.col(PRODUCT).cast("string")],
+                              "position", start=0)
+    columns = spark.read.parquet(write_parquet(
+        numbered.withColumn("position", F.col("position").cast("int")), f"{root}/columns"))
+    rows = held.join(columns, PRODUCT).groupBy(CUSTOMER, "opened").agg(
+        F.sort_array(F.collect_list("position")).alias("positions"))
+    return rows.withColumn("n_columns", F.lit(columns.count()).cast("int"))
+
+
+def purchases_validated_load(spark: SparkSession, data_dir: str,
+                             out_dir: str | None = None) -> DataFrame:
+    """Load every distinct line once; lines without a known product go to quarantine.
+
+    Writes ``accepted`` (a folder per service month), ``quarantine`` and
+    ``counts`` (lines per status) below ``out_dir``, which must not hold them yet.
+    """
+    checkpoint_dir(spark)
+    root = out_dir or new_work_dir(spark, "purchases_load")
+    lines = _purchases(spark, data_dir)
+    known = _products(spark, data_dir).select(F.col("pk_producto").alias(PRODUCT)).distinct()
+    status = (F.when(F.col(PRODUCT).isNull(), "missing_product")
+              .when(F.col("known").isNull(), "unknown_product").otherwise("accepted"))
+    loaded = (lines.groupBy(CUSTOMER, DAY, PRODUCT, QTY, "fecha_carga").agg(F.count("*").alias("copies"))
+              .join(known.withColumn("known", F.lit(True)), PRODUCT, "left")
+              .withColumn("status", status).drop("known").checkpoint())
+    write_partitioned(loaded.where("status = 'accepted'")
+                      .withColumn("service_month", F.date_format(DAY, "yyyy-MM")),
+                      f"{root}/accepted", ["service_month"])
+    write_parquet(loaded.where("status <> 'accepted'"), f"{root}/quarantine")
+    write_report(loaded.groupBy("status").agg(F.count("*").alias("lines")), f"{root}/counts",
+                 sort_by=["status"])
+    both = spark.read.parquet(f"{root}/accepted").drop("service_month").unionByName(
+        spark.read.parquet(f"{root}/quarantine"))
+    return both.select(CUSTOMER, DAY, PRODUCT, QTY, "fecha_carga", "copies", "status")
+
+
 def _rules_report(spark: SparkSession, rules: DataFrame, products: DataFrame, name: str,
                   out_dir: str | None) -> DataFrame:
     labelled = B.label_rules(rules, product_labels(products))
@@ -328,6 +374,24 @@ SELECT CAST(row_number() OVER (ORDER BY b.fk_cliente, b.opened) AS BIGINT) AS ba
 FROM b JOIN c ON b.fk_cliente = c.fk_cliente AND b.opened = c.opened
 """
 
+BASKET_MATRIX_SQL = f"""
+WITH w AS ({BASKETS_WINDOWED_SQL}),
+e AS (SELECT fk_cliente, opened, unnest(items) AS item FROM w),
+v AS (SELECT item, CAST(row_number() OVER (ORDER BY CAST(item AS VARCHAR)) - 1 AS INTEGER) AS position
+      FROM (SELECT DISTINCT item FROM e))
+SELECT e.fk_cliente, e.opened, list_sort(list(v.position)) AS positions,
+       (SELECT CAST(count(*) AS INTEGER) FROM v) AS n_columns
+FROM e JOIN v ON e.item = v.item GROUP BY 1, 2
+"""
+
+PURCHASES_VALIDATED_LOAD_SQL = """
+SELECT fk_cliente, fk_fecha_servicio, fk_producto, cantidad_producto, fecha_carga, count(*) AS copies,
+       CASE WHEN fk_producto IS NULL THEN 'missing_product'
+            WHEN fk_producto IN (SELECT pk_producto FROM products WHERE pk_producto IS NOT NULL) THEN 'accepted'
+            ELSE 'unknown_product' END AS status
+FROM purchases GROUP BY 1, 2, 3, 4, 5
+"""
+
 BASKET_SUPPORT_LIFETIME_SQL = """
 WITH b AS (SELECT DISTINCT fk_cliente, fk_producto FROM purchases WHERE fk_producto IS NOT NULL),
 n AS (SELECT CAST(count(DISTINCT fk_cliente) AS DOUBLE) AS n FROM b),

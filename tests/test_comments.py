@@ -63,3 +63,17 @@ def test_encoder_sees_batches_of_at_most_one_hundred(spark):
 def test_index_matches_live_comments(spark, sf001, duck_sf001):
     idx = CM.comment_index_sync(spark, sf001)
     assert_same(idx.select("Columna1", "text", "commit_version"), duck_sf001, CM.CURRENT_COMMENTS_SQL)
+
+
+def test_monthly_terms_count_each_live_comment_once(spark):
+    # invented survey comments, made up for this test
+    rows = [(1, "Muy MUY bueno, 10 de 10", "insert", 0, "2024-01-05"), (2, "bueno\u0301!", "insert", 0, "2024-01-06"),
+            (3, None, "insert", 0, "2024-01-07"), (4, "123", "insert", 1, "2024-01-31"),
+            (5, "malo", "insert", 1, "2024-01-31"), (5, "malo", "delete", 1, "2024-01-31"),
+            (6, "malo", "insert", 1, "2024-01-31"), (6, "Éxito", "update_postimage", 2, "2024-02-01")]
+    feed = spark.createDataFrame(rows, "Columna1 long, Comentarios_y_Sugerencias string, _change_type string, "
+                                       "_commit_version long, day string")
+    found = CM.terms_monthly(feed.withColumn("_commit_timestamp", F.to_timestamp("day")))
+    assert {tuple(r) for r in found.collect()} == {
+        ("2024-01", "muy", 1, 1 / 3), ("2024-01", "bueno", 1, 1 / 3), ("2024-01", "de", 1, 1 / 3),
+        ("2024-01", "bueno\u0301", 1, 1 / 3), ("2024-02", "éxito", 1, 1.0)}
