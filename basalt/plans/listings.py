@@ -9,7 +9,7 @@ a listing always land on the same side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from basalt.functions.keys import unit_hash
 from basalt.functions.stats import lower_quantile
@@ -161,6 +161,22 @@ def neighbourhood_price_encoding(spark: SparkSession, data_dir: str) -> DataFram
     return out.select("id", "neighbourhood_cleansed", "neighbourhood_price")
 
 
+def listings_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supply, price level and superhost share per neighbourhood and room type.
+
+    ``price_rank`` orders the neighbourhoods of one room type by median price, dearest first.
+    Analysts can query the result as the temporary view ``listings_market``.
+    """
+    groups = clean_listings(spark, data_dir).groupBy("neighbourhood_cleansed", "room_type").agg(
+        F.count("*").alias("listings"), lower_quantile("price", 0.5).alias("median_price"),
+        F.avg("price").alias("mean_price"),
+        F.avg((F.col("host_is_superhost") == "t").cast("int")).alias("superhost_share"))
+    dearest = Window.partitionBy("room_type").orderBy(F.desc("median_price"))
+    report = groups.withColumn("price_rank", F.rank().over(dearest))
+    report.createOrReplaceTempView("listings_market")
+    return report
+
+
 def numbered_copies(rows: DataFrame) -> DataFrame:
     """Add ``copy``, the id and a running number among equal rows, however rows are partitioned."""
     counted = rows.groupBy(*rows.columns).count()
@@ -375,6 +391,14 @@ SELECT c.id, c.neighbourhood_cleansed, m.neighbourhood_price
 FROM c LEFT JOIN m ON c.neighbourhood_cleansed = m.neighbourhood_cleansed
 """
 
+LISTINGS_MARKET_REPORT_SQL = f"""
+WITH c AS ({CLEAN_LISTINGS_SQL}),
+g AS (SELECT neighbourhood_cleansed, room_type, count(*) AS listings, quantile_disc(price, 0.5) AS median_price,
+             avg(price) AS mean_price, avg(CAST(host_is_superhost = 't' AS INTEGER)) AS superhost_share
+      FROM c GROUP BY 1, 2)
+SELECT *, CAST(rank() OVER (PARTITION BY room_type ORDER BY median_price DESC) AS INTEGER) AS price_rank FROM g
+"""
+
 LISTINGS_SPLIT_RANDOM_SQL = f"""
 SELECT id, price,
        CASE WHEN CAST(('0x' || substr(md5('42:' || CAST(id AS VARCHAR) || ':' || CAST(row_number()
