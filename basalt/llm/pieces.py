@@ -28,6 +28,15 @@ def read_vocabulary(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
 
 
+def with_every_byte(vocabulary: dict[bytes, int]) -> dict[bytes, int]:
+    """The vocabulary with a piece for every single byte, so that it can spell any text.
+
+    Bytes that have none get the next free ids in order.
+    """
+    missing = [piece for piece in (bytes([b]) for b in range(256)) if piece not in vocabulary]
+    return vocabulary | {piece: i for i, piece in enumerate(missing, max(vocabulary.values(), default=-1) + 1)}
+
+
 class PieceMatcher:
     """Splits words into the longest vocabulary pieces, from left to right.
 

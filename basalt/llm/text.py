@@ -98,3 +98,19 @@ def word_bounds(data: np.ndarray, bounds: np.ndarray, is_word: np.ndarray = NOT_
     ends[inner - 1] = edge[inner]
     begin = np.flatnonzero(starts)
     return begin, np.flatnonzero(ends) + 1, np.searchsorted(begin, bounds)
+
+
+def spaced_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the parts of all texts, and for each text the index of its first part.
+
+    Parts lie end to end and leave nothing out: a word goes together with a
+    space right in front of it, and other white space makes parts of its own.
+    """
+    starts, ends, _ = word_bounds(data, bounds)
+    cut = np.zeros(len(data) + 1, dtype=bool)
+    cut[bounds] = True
+    spaced = ~cut[starts] & (data[starts - 1] == 32)
+    cut[starts - spaced] = True
+    cut[ends] = True
+    places = np.flatnonzero(cut)
+    return places[:-1], places[1:], np.searchsorted(places[:-1], bounds)

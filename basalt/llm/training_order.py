@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from basalt.llm.pieces import SLICE_BYTES, PieceMatcher
-from basalt.llm.text import byte_slices, mix, word_bounds
+from basalt.llm.pieces import SLICE_BYTES, PieceMatcher, with_every_byte
+from basalt.llm.text import byte_slices, mix, spaced_words
 
 ROUNDS = 4
 
@@ -54,28 +54,30 @@ def write_shards(spark: SparkSession, documents: DataFrame, vocabulary: dict[byt
                  text: str = "text") -> DataFrame:
     """Write every text's token ids to ``folder`` and describe the shards.
 
-    Each text is followed by an end token (the first id above the vocabulary);
-    the last sequence of a task is filled up with end tokens.  NULL and blank
-    texts write nothing; repeated rows are written as often as they occur.  An
-    empty table writes no sequences.  White space is not kept: tokens are the
-    pieces of words, each read behind a space.  Ids take two bytes, or four
-    where the vocabulary needs them, and a line feed ends each record.
+    The pieces of a text's tokens, joined, are the exact text with all its white
+    space; ``with_every_byte(vocabulary)`` has them all.  Each text is followed
+    by an end token (the first id above those); the last sequence of a task is
+    filled up with end tokens.  NULL and empty texts write nothing; repeated
+    rows are written as often as they occur.  An empty table writes no
+    sequences.  Ids take two bytes, or four where the vocabulary needs them, and
+    a line feed ends each record.
 
     ``documents`` is read twice, first for the number of sequences; it should
     be a stored table.  A task whose second reading differs fails.
 
     Returns shard, first_slot, n_sequences, n_bytes and path for each file.
     """
+    vocabulary = with_every_byte(vocabulary)
     end = max(vocabulary.values()) + 1
     wide = end >= 1 << 16
-    matcher = spark.sparkContext.broadcast(PieceMatcher(vocabulary, unknown=end))
+    matcher = spark.sparkContext.broadcast(PieceMatcher(vocabulary, marker=b""))
     texts = documents.select(text)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = 0
         for batch in batches:
             for _, data, bounds in byte_slices(batch.column(0), SLICE_BYTES):
-                starts, ends, first = word_bounds(data, bounds)
+                starts, ends, first = spaced_words(data, bounds)
                 tokens += int(matcher.value.count(data, starts, ends).sum()) + np.count_nonzero(np.diff(first))
         yield pa.RecordBatch.from_pydict(
             {"task": [TaskContext.get().partitionId()], "n": [-(-tokens // sequence_length)]})
@@ -104,7 +106,7 @@ def write_shards(spark: SparkSession, documents: DataFrame, vocabulary: dict[byt
 
         for batch in batches:
             for _, data, bounds in byte_slices(batch.column(0), SLICE_BYTES):
-                starts, ends, first = word_bounds(data, bounds)
+                starts, ends, first = spaced_words(data, bounds)
                 ids, sizes = matcher.value.split(data, starts, ends)
                 closed = np.cumsum(sizes)[first[1:][np.diff(first) > 0] - 1]
                 rest = np.concatenate([rest, np.insert(ids, closed, end)])

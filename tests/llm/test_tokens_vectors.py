@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from basalt.llm.pieces import count_pieces
+from basalt.llm.pieces import count_pieces, with_every_byte
 from basalt.llm.toxicity import fit_toxicity, score_toxicity
 from basalt.llm.training_order import permuted, read_shards, write_shards
 from basalt.llm.url_filter import judge_urls
@@ -54,19 +55,41 @@ def test_permutation_is_one_to_one():
         assert sorted(permuted(np.arange(size), size, 5)) == list(range(size))
 
 
-def test_shards_hold_every_token_once_and_resume(spark, tmp_path):
-    rows = random_texts(60)
+def spelled(text: str, vocabulary: dict[bytes, int]) -> list[int]:
+    """Longest pieces of each word with the space in front of it, and of the white space left over."""
+    out = []
+    for part in re.findall(r" ?[^ \t-\r]+|[ \t-\r]+?(?= ?[^ \t-\r]|\Z)", text):
+        data = part.encode()
+        while data:
+            size = next(n for n in range(min(len(data), 9), 0, -1) if data[:n] in vocabulary)
+            out.append(vocabulary[data[:size]])
+            data = data[size:]
+    return out
+
+
+def test_shards_hold_every_text_exactly_and_resume(spark, tmp_path):
+    rows = random_texts(60) + ["\n", " a\n\n\tab  cd ", "ab\r\n   abc", "\u00a0z \x00 ñ\n", "ab", " ab"]
     docs = documents(spark, rows)
     docs.write.parquet(str(tmp_path / "documents"))
     docs = spark.read.parquet(str(tmp_path / "documents"))
     folder = new_work_dir(spark, "shards-test")
     shards = write_shards(spark, docs, VOCABULARY, folder, sequence_length=16, shard_sequences=8).orderBy("shard").collect()
-    end = max(VOCABULARY.values()) + 1
+    vocabulary = with_every_byte(VOCABULARY)
+    end = max(vocabulary.values()) + 1
     assert all(s["n_sequences"] == 8 and s["n_bytes"] == 8 * 33 for s in shards[:-1])
     read = read_shards(spark, folder, sequence_length=16, shard_sequences=8).orderBy("slot").collect()
     assert [r["slot"] for r in read] == list(range(len(read))) and len(read) == sum(s["n_sequences"] for s in shards)
-    found = sorted(t for r in read for t in r["tokens"] if t != end)
-    assert found == sorted(t for text in rows for w in (text or "").split() for t in greedy(w) or [] if t != end)
+    # back from the training order to the order in which the texts were written
+    order = permuted(np.arange(len(read)), len(read), 20240229)
+    tokens = [t for slot in order for t in read[slot]["tokens"]]
+    pieces = {number: piece for piece, number in vocabulary.items()} | {end: None}
+    found, text = [], b""
+    for piece in map(pieces.get, tokens):
+        if piece is None and text:
+            found.append(text.decode())
+        text = b"" if piece is None else text + piece
+    assert sorted(found) == sorted(text for text in rows if text)
+    assert sorted(t for t in tokens if t != end) == sorted(t for text in rows for t in spelled(text or "", vocabulary))
     later = read_shards(spark, folder, first_slot=11, sequence_length=16, shard_sequences=8).orderBy("slot").collect()
     assert later == read[11:]
 
