@@ -13,9 +13,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from basalt.llm.text import LOWER, Digests, byte_slices, word_bounds
+from basalt.llm.text import Digests, byte_slices, word_bounds
 from basalt.session import checkpoint_dir
 
 INSULT, THREAT, TARGET, NEGATION, REPORT = 1, 2, 4, 8, 16
@@ -47,6 +47,11 @@ def _compose() -> np.ndarray:
 NEXT_STATE = _compose()
 
 
+def plain_text(text: str) -> Column:
+    """The text in lower case, with a space for all signs beyond ASCII that are no letters."""
+    return F.regexp_replace(F.lower(text), r"[^\p{L}\x00-\x7F]+", " ")
+
+
 def _digests(words: Iterable[str]) -> np.ndarray:
     texts = [w.encode() for w in words]
     ends = np.cumsum([0, *map(len, texts)])
@@ -54,7 +59,7 @@ def _digests(words: Iterable[str]) -> np.ndarray:
 
 
 class ClauseReader:
-    """Reads texts and gives the distinct final states of their attacking clauses."""
+    """Reads texts prepared by ``plain_text`` and gives the distinct final states of their attacking clauses."""
 
     def __init__(self, stems: list[str]) -> None:
         self.stems = {n: np.sort(_digests(s for s in stems if len(s.encode()) == n)) for n in STEM_BYTES}
@@ -66,7 +71,6 @@ class ClauseReader:
 
     def states(self, texts: pa.Array) -> Iterator[list[int]]:
         for _, data, bounds in byte_slices(texts):
-            data = LOWER[data]
             starts, ends, first = word_bounds(data, bounds, _LETTER)
             found = [set() for _ in bounds[1:]]
             if len(starts):
@@ -166,7 +170,7 @@ def _states(documents: DataFrame, stems: list[str], key: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), states], ["key", "states"])
 
     kind = documents.schema[key].dataType.simpleString()
-    return documents.select(key, "text").mapInArrow(read, f"key {kind}, states array<int>").withColumnRenamed("key", key)
+    return documents.select(key, plain_text("text")).mapInArrow(read, f"key {kind}, states array<int>").withColumnRenamed("key", key)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -180,4 +184,4 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
             scores = [model.score(states) for states in reader.states(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
-    return documents.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
+    return documents.select("doc_id", plain_text("text")).mapInArrow(score, "doc_id long, score double")

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from basalt.llm.pieces import count_pieces, with_every_byte
-from basalt.llm.toxicity import fit_toxicity, score_toxicity
+from basalt.llm.toxicity import INSULT, TARGET, THREAT, ToxicityModel, fit_toxicity, score_toxicity
 from basalt.llm.training_order import permuted, read_shards, write_shards
 from basalt.llm.url_filter import judge_urls
 from basalt.llm.vector_graph import nearest_by_inner_product
@@ -120,6 +120,15 @@ def test_toxicity_on_held_out_rows(spark):
     assert max(dict(score_toxicity(docs, fit_toxicity(docs, labels.where("toxic = 0"))).collect()).values()) < 0.5
 
 
+def test_toxic_words_end_at_signs_beyond_ascii(spark):
+    # invented texts with the made-up insult "ñunz"
+    model = ToxicityModel(["ñunz"], -5.0, 0.0, {INSULT | TARGET: 5.0, THREAT | TARGET: 5.0, INSULT: -5.0})
+    toxic = ["tú ñunzo", "¡Ñunzo tú", "TÚ ÑUNZO", "«ñunzo» “él”", "tú\u00a0ñunzo", "oh—ñunzo—tú…", "¿matar “ÉL”?"]
+    clean = ["¡ñunzo", "tú", "ñunzo. Tú", "¡TÚ NO “JAMÁS” ñunzo", None, ""]
+    scores = dict(score_toxicity(documents(spark, toxic + clean), model).collect())
+    assert [scores[i] > 0.9 for i in range(len(scores))] == [True] * len(toxic) + [False] * len(clean)
+
+
 def test_nearest_vectors_recall_ties_and_odd_rows(spark):
     draw = np.random.default_rng(2)
     vectors = draw.normal(size=(1500, 16)).astype(np.float32)
