@@ -24,6 +24,8 @@ PATTERNS = {
 }
 #: A token with a digit or an at sign.
 TOKEN = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
+#: Groups of digits, also in brackets, joined by spaces, dots, hyphens or brackets.
+NUMBER_GROUPS = r"(?<![^\x20\x09-\x0D])\(?[0-9]++(?:[\x20().-]{1,3}+[0-9]++)++"
 _BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
 
@@ -88,6 +90,26 @@ def learned_identifiers(seeds: DataFrame, tokens: DataFrame, *, rounds: int = 3,
     return scores.where((F.col("seed") == 0) & (F.col("score") >= trust)).select("match", F.col("taught").alias("kind"))
 
 
+def _candidates(found: DataFrame) -> DataFrame:
+    """Tokens and groups of digits that may be identifiers.
+
+    Groups count as one number if they have as many digits as a phone number
+    and the first of them is not long enough to be one by itself.
+    """
+    digits = F.length(F.regexp_replace("match", "[^0-9]", ""))
+    token = F.col("match").contains("@") | ((digits >= 7) & ~F.col("match").rlike(r"\p{L}"))
+    groups = F.col("match").contains(" ") & digits.between(7, 15) & ~F.col("match").rlike(r"^\(?[0-9]{7}")
+    return found.where(((F.col("kind") == "token") & token) | ((F.col("kind") == "groups") & groups))
+
+
+def _outside(spans: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows of ``spans`` that overlap none of ``others``."""
+    others = others.select(F.col("doc_id").alias("in_doc"), F.col("version").alias("in_version"),
+                           F.col("start").alias("from"), F.col("end").alias("to"))
+    return spans.join(others, (F.col("doc_id") == F.col("in_doc")) & (F.col("version") == F.col("in_version"))
+                      & (F.col("start") < F.col("to")) & (F.col("end") > F.col("from")), "left_anti")
+
+
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """Personal data of every whole text.
 
@@ -98,15 +120,13 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     """
     checkpoint_dir(documents.sparkSession)
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("version"))
-    found = _matches(texts, {**PATTERNS, "token": TOKEN}).checkpoint()
-    base = found.where(F.col("kind") != "token").where(_valid(F.col("kind"), F.col("match")))
-    tokens = found.where(F.col("kind") == "token").where(
-        F.col("match").contains("@") | ((F.length(F.regexp_replace("match", "[^0-9]", "")) >= 7)
-                                        & ~F.col("match").rlike(r"\p{L}")))
-    inside = base.select("doc_id", "version", F.col("start").alias("from"), F.col("end").alias("to"))
-    free = tokens.join(inside, (tokens["doc_id"] == inside["doc_id"]) & (tokens["version"] == inside["version"])
-                       & (F.col("start") < F.col("to")) & (F.col("end") > F.col("from")), "left_anti").checkpoint()
-    learned = free.drop("kind").join(learned_identifiers(base, free), "match")
+    found = _matches(texts, {**PATTERNS, "token": TOKEN, "groups": NUMBER_GROUPS}).checkpoint()
+    base = found.where(F.col("kind").isin(*KINDS)).where(_valid(F.col("kind"), F.col("match")))
+    free = _outside(_candidates(found), base).checkpoint()
+    learned = free.withColumnRenamed("kind", "form").join(learned_identifiers(base, free), "match").checkpoint()
+    # a token inside a learned number is a part of it
+    groups = learned.where(F.col("form") == "groups")
+    learned = groups.unionByName(_outside(learned.where(F.col("form") == "token"), groups))
     spans = (base.withColumn("base", F.lit(True))
              .unionByName(learned.select(*base.columns).withColumn("base", F.lit(False))))
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))

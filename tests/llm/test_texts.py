@@ -177,6 +177,16 @@ def test_trusted_words_introduce_unseen_identifiers(spark):
     assert found[40]["spans"] == "phone:4:17" and found[41]["spans"] == ""
 
 
+def test_trusted_words_introduce_numbers_in_groups(spark):
+    # invented numbers, most of them behind "tel"
+    odd = {"tel 0555 010 999": "phone:4:16", "tel (555) 010-9999, or": "phone:4:18", "tel 0555 0109999.": "phone:4:16",
+           "tel 0555.010 999 ok": "phone:4:16", "sum 0555 010 998": "", "tel 12 34": "",
+           "tel 5550109999 3 times": "phone:4:14", "tel 555-010-9999 555-010-9998": "phone:4:16"}
+    rows = [f"tel +1 555 010 {1000 + i}" for i in range(100)] + list(odd)
+    found = by_id(find_personal_data(table(spark, rows)))
+    assert {text: found[100 + i]["spans"] for i, text in enumerate(odd)} == odd
+
+
 def test_mix_meets_targets_and_repeats(spark):
     documents = table(spark, texts(8, 400))
     first, again = by_id(schedule(documents)), by_id(schedule(documents.repartition(7)))
