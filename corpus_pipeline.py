@@ -2,13 +2,15 @@
 
 Each stage reads what the one before it kept.  All but the last return the
 columns of ``documents``; the last writes token shards and describes them.
+Stages decide on rows, not on ids: a row without a doc_id is treated like any
+other, and rows that share one are judged one by one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from basalt.llm.decontamination import find_contamination
 from basalt.llm.mixing import mixed_documents
@@ -17,33 +19,61 @@ from basalt.llm.pieces import read_vocabulary
 from basalt.llm.queries import held_out, vocabulary_path
 from basalt.llm.toxicity import fit_toxicity, score_toxicity
 from basalt.llm.training_order import write_shards
-from basalt.session import new_work_dir
+from basalt.session import checkpoint_dir, new_work_dir
 from basalt.sources.tables import read_table
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+#: Bits of a row key that hold the place in a file; the others hold the file's number.
+PLACE_BITS = 40
+
+
+def by_row(docs: DataFrame) -> DataFrame:
+    """The rows of a table read from Parquet files, with a key of their own as ``doc_id``.
+
+    The key is the place at which the row is stored, so it is the same at every
+    reading.  ``own_id`` has the doc_id of the table.
+    """
+    checkpoint_dir(docs.sparkSession)
+    path = F.col("_metadata.file_path").alias("path")
+    # one row for each file
+    files = docs.select(path).distinct().select(
+        "path", F.row_number().over(Window.orderBy("path")).cast("long").alias("file")).checkpoint()
+    placed = docs.select("*", path, F.col("_metadata.row_index").alias("place")).join(F.broadcast(files), "path")
+    return (placed.withColumnRenamed("doc_id", "own_id")
+            .withColumn("doc_id", F.shiftleft("file", PLACE_BITS) + F.col("place")).drop("path", "file", "place"))
+
+
+def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    return rows.select(*[F.col("own_id").alias(c) if c == "doc_id" else c for c in docs.columns])
+
+
+def _only(rows: DataFrame, kept: DataFrame, docs: DataFrame) -> DataFrame:
+    return _restored(rows.join(kept.select("doc_id"), "doc_id", "left_semi"), docs)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the grammar learned from the labels doesn't find toxic."""
     model = fit_toxicity(docs, read_table(spark, sf_dir, "labels").where(~held_out("doc_id")))
-    return _only(docs, score_toxicity(docs, model).where("score < 0.5"))
+    rows = by_row(docs)
+    return _only(rows, score_toxicity(rows, model).where("score < 0.5"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return _only(docs, near_duplicates(docs).where("kept"))
+    rows = by_row(docs)
+    return _only(rows, near_duplicates(rows).where("kept"), docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of benchmark items."""
-    return _only(docs, find_contamination(docs, read_table(spark, sf_dir, "benchmark")).where("NOT contaminated"))
+    rows = by_row(docs)
+    found = find_contamination(rows, read_table(spark, sf_dir, "benchmark"))
+    return _only(rows, found.where("NOT contaminated"), docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in the order of the mix; those of favoured sources occur more than once."""
-    return mixed_documents(docs)
+    return _restored(mixed_documents(by_row(docs)), docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
