@@ -11,9 +11,12 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from basalt.llm.collocations import collocations
 from basalt.llm.decontamination import find_contamination
+from basalt.llm.lexical_search import search
 from basalt.llm.mixing import schedule
 from basalt.llm.near_duplicates import near_duplicates
+from basalt.llm.packing import pack, token_pieces
 from basalt.llm.personal_data import find_personal_data
 from basalt.llm.pieces import count_pieces, read_vocabulary
 from basalt.llm.repeats import remove_repeats
@@ -25,6 +28,7 @@ from basalt.session import new_work_dir
 from basalt.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow",
              "com/de/": "block"}
 
@@ -92,3 +96,19 @@ def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the mix takes from each document."""
     return schedule(read_table(spark, folder, "documents")).drop("sent")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return collocations(read_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document, or piece of a long one, in sequences of 4096 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+    return pack(token_pieces(spark, read_table(spark, folder, "documents"), tokenizer))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -114,3 +114,20 @@ def spaced_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     cut[ends] = True
     places = np.flatnonzero(cut)
     return places[:-1], places[1:], np.searchsorted(places[:-1], bounds)
+
+
+def distinct_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """For each word ``data[starts[i]:ends[i]]`` its place among the distinct words, and those words.
+
+    Words are compared byte by byte, so different ones never fall together.
+    They must be given in order and must not overlap.
+    """
+    inside = np.zeros(len(data) + 1, np.int8)
+    inside[starts] += 1
+    inside[ends] -= 1
+    letters = data[np.cumsum(inside[:-1], dtype=np.int8).view(bool)]
+    offsets = np.zeros(len(starts) + 1, np.int64)
+    np.cumsum(ends - starts, out=offsets[1:])
+    words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+    coded = words.dictionary_encode()
+    return coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), coded.dictionary
