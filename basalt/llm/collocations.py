@@ -162,7 +162,8 @@ def collocations(documents: DataFrame, *, most_words: int = MOST_WORDS, min_coun
     """
     counts = phrase_counts(documents, most_words=most_words, min_count=min_count)
     totals = counts.where("size = 0").select("lang", F.col("f").alias("n"))
-    found = counts.where("size > 1").select("lang", "phrase", "size", F.col("f").alias("a"))
+    # joined first, so that the phrases of a frequent language are spread again before they are ranked
+    found = counts.where("size > 1").select("lang", "phrase", "size", F.col("f").alias("a")).join(totals, "lang")
     # a phrase inside a longer one is also inside one that has a single word more
     head = F.expr("substring_index(phrase, ' ', size - 1)")
     tail = F.expr("substring_index(phrase, ' ', 1 - size)")
@@ -176,7 +177,6 @@ def collocations(documents: DataFrame, *, most_words: int = MOST_WORDS, min_coun
     parts = counts.select("lang", "phrase", "f")
     scored = (cuts.join(parts.select("lang", F.col("phrase").alias("left"), F.col("f").alias("l")), ["lang", "left"])
               .join(parts.select("lang", F.col("phrase").alias("right"), F.col("f").alias("r")), ["lang", "right"])
-              .join(totals, "lang")
               .withColumn("score", F.expr("""(CAST(a AS DECIMAL(19, 0)) * CAST(n AS DECIMAL(19, 0)) * 1000BD)
                                              div (CAST(l AS DECIMAL(19, 0)) * CAST(r AS DECIMAL(19, 0)))""")))
     lowest = scored.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
