@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from basalt.functions.stats import lower_quantile
+from basalt.operators.ranks import exact_quantiles
 
 
 def bucketize(c: Column, splits: list[float]) -> Column:
@@ -69,15 +69,8 @@ def one_hot_array(index: Column, size: int) -> Column:
 
 def fit_iqr(train: DataFrame, cols: list[str]) -> dict[str, float | None]:
     """Interquartile range (discrete quartiles) of each column over non-NULL training values."""
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs += [lower_quantile(c, 0.25).alias(f"q1_{i}"), lower_quantile(c, 0.75).alias(f"q3_{i}")]
-    row = train.agg(*aggs).first()
-    out = {}
-    for i, c in enumerate(cols):
-        q1, q3 = row[f"q1_{i}"], row[f"q3_{i}"]
-        out[c] = None if q1 is None or q3 is None else float(q3) - float(q1)
-    return out
+    quartiles = exact_quantiles(train, cols, [0.25, 0.75])
+    return {c: None if q1 is None else q3 - q1 for c, (q1, q3) in quartiles.items()}
 
 
 def fit_stddev(train: DataFrame, cols: list[str]) -> dict[str, float | None]:

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
-from basalt.functions.stats import lower_quantile
 from basalt.operators.cleaning import is_sentinel
+from basalt.operators.ranks import long_values, ranked_values
 
 
 def _q(c: str) -> Column:
@@ -59,20 +59,22 @@ def missing_report(df: DataFrame) -> DataFrame:
 
 def numeric_summary(df: DataFrame, columns: list[str]) -> DataFrame:
     """count, mean, sample stddev, min, discrete quartiles and max for each column."""
+    reached = (F.col("below") + F.col("n")) / F.col("total")
+    # columns without values are missing among the quartiles
+    quartiles = ranked_values(long_values(df, columns)).groupBy("column").agg(
+        *[F.min(F.when(reached >= share, F.col("value"))).alias(name)
+          for name, share in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75))])
     parts = []
     for i, name in enumerate(columns):
         c = _q(name)
         parts.append(F.struct(
             F.lit(name).alias("column_name"), F.count(c).alias("count"),
             F.avg(c).alias("mean"), F.stddev_samp(c).alias("stddev"),
-            F.min(c).cast("double").alias("min"),
-            lower_quantile(name, 0.25).cast("double").alias("p25"),
-            lower_quantile(name, 0.5).cast("double").alias("p50"),
-            lower_quantile(name, 0.75).cast("double").alias("p75"),
-            F.max(c).cast("double").alias("max"),
-        ).alias(f"p{i}"))
+            F.min(c).cast("double").alias("min"), F.max(c).cast("double").alias("max")).alias(f"p{i}"))
     wide = df.agg(*parts)
-    return wide.select(F.inline(F.array(*[F.col(f"p{i}") for i in range(len(parts))])))
+    moments = wide.select(F.inline(F.array(*[F.col(f"p{i}") for i in range(len(parts))])))
+    return (moments.join(quartiles.withColumnRenamed("column", "column_name"), "column_name", "left")
+            .select("column_name", "count", "mean", "stddev", "min", "p25", "p50", "p75", "max"))
 
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:

@@ -16,6 +16,7 @@ from basalt.functions.stats import lower_quantile
 from basalt.operators import profiling as P
 from basalt.operators.cleaning import missing_flags, parse_currency
 from basalt.operators.metrics import regression_metrics
+from basalt.operators.ranks import exact_quantiles
 from basalt.session import new_work_dir
 from basalt.sources.sinks import write_parquet
 from basalt.sources.tables import read_table
@@ -44,7 +45,8 @@ def clean(raw: DataFrame) -> DataFrame:
     Keeps rows with price > 0 and minimum_nights <= 365 (a NULL in either
     drops the row).  For bedrooms, bathrooms, beds and the review scores a
     ``<c>_na`` flag marks NULLs, which are then replaced by the column's
-    lower median over the kept rows (one aggregate for all columns).
+    lower median over the kept rows (one aggregate for all columns, whose
+    different values are few: room counts, and scores up to 100).
     """
     priced = raw.withColumn("price", parse_currency(F.col("price")))
     kept = priced.where((F.col("price") > 0) & (F.col("minimum_nights") <= MAX_MINIMUM_NIGHTS))
@@ -204,8 +206,8 @@ def listings_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1,
 def listings_baseline_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test errors of predicting the training mean or the training (lower) median price."""
     df = clean_listings(spark, data_dir)
-    stats = df.where(~is_test()).agg(F.avg("price").alias("mean"),
-                                     lower_quantile("price", 0.5).alias("median")).first()
+    train = df.where(~is_test())
+    stats = {"mean": train.agg(F.avg("price")).first()[0], "median": exact_quantiles(train, ["price"], [0.5])["price"][0]}
     test = df.where(is_test())
     rows = []
     for name in ("mean", "median"):
@@ -248,7 +250,7 @@ def listings_predictive_power(spark: SparkSession, data_dir: str, bins: int = 10
 
     long = df.select("price", is_test().alias("_test"), F.inline(F.array(*[
         F.struct(F.lit(c).alias("feature"), bin_key(c).alias("bin")) for c in features])))
-    overall = float(train.agg(lower_quantile("price", 0.5).alias("m")).first()["m"])
+    overall = exact_quantiles(train, ["price"], [0.5])["price"][0]
     medians = (long.where(~F.col("_test") & F.col("bin").isNotNull())
                    .groupBy("feature", "bin").agg(lower_quantile("price", 0.5).alias("_median")))
     scored = (long.where(F.col("_test"))
