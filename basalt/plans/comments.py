@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from basalt.operators.vectors import cosine_top_k
 from basalt.session import new_work_dir
-from basalt.sources.tables import read_table
+from basalt.sources.sinks import write_parquet, write_report
+from basalt.sources.tables import read_csv_export, read_table
 from basalt.streaming.index_sync import (
     EmbeddingIndex, Encoder, current_rows, encode_texts, hashing_encoder,
 )
 
 KEY, TEXT = "Columna1", "Comentarios_y_Sugerencias"
+FEED = f"{KEY} bigint, {TEXT} string, _change_type string, _commit_version bigint, _commit_timestamp timestamp_ntz"
+QUESTIONS = ("servicio muy lento", "personal amable", "problema con la factura")
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +48,38 @@ def comment_index_sync(spark: SparkSession, data_dir: str, encoder: Encoder | No
     return index.read().select(KEY, "text", "commit_version", "embedding")
 
 
+def comment_search(spark: SparkSession, data_dir: str, questions: tuple[str, ...] = QUESTIONS, k: int = 10,
+                   encoder: Encoder | None = None, out_dir: str | None = None) -> DataFrame:
+    """The ``k`` live comments closest in meaning to each question.
+
+    The index below ``out_dir`` is brought up to date first; comments and
+    questions are encoded alike.
+    """
+    encoder = encoder or hashing_encoder()
+    index = EmbeddingIndex(spark, out_dir or new_work_dir(spark, "comment_search"), KEY, encoder)
+    index.sync(_feed(spark, data_dir), TEXT)
+    comments = index.read()
+    asked = spark.createDataFrame([(q,) for q in dict.fromkeys(questions)], "query string")
+    found = cosine_top_k(comments, encode_texts(asked, "query", encoder, "question"), cand_id=KEY,
+                         cand_vec="embedding", query_id="query", query_vec="question", k=k)
+    return found.join(comments.select(KEY, "text"), KEY).select("query", "rank", KEY, "text", "score")
+
+
+def import_comments(spark: SparkSession, export: str, out_dir: str) -> DataFrame:
+    """Import a CSV export of the comment feed; its texts may run over several lines.
+
+    Records that don't fit the columns are set aside as text in
+    ``<out_dir>/set_aside``, and ``<out_dir>/counts`` has the number of records
+    imported and set aside.
+    """
+    read = spark.read.parquet(write_parquet(read_csv_export(spark, export, FEED), f"{out_dir}/records"))
+    malformed = F.col("_malformed").isNotNull()
+    write_parquet(read.where(malformed).select("_malformed"), f"{out_dir}/set_aside")
+    write_report(read.agg(F.count_if(~malformed).alias("imported"), F.count_if(malformed).alias("set_aside")),
+                 f"{out_dir}/counts")
+    return read.where(~malformed).drop("_malformed")
+
+
 def comment_terms_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each month, how many live comments use each word, and their share."""
     return terms_monthly(_feed(spark, data_dir))

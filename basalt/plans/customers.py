@@ -1,11 +1,12 @@
-"""Customer jobs over the purchase lines: scores for campaigns."""
+"""Customer jobs over the purchase lines: scores for campaigns, bundles and recommendations."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from basalt.operators import baskets as B
 from basalt.operators.ranks import long_values, score_cuts
-from basalt.plans.purchases import CUSTOMER, DAY, QTY
+from basalt.plans.purchases import CUSTOMER, DAY, PRODUCT, QTY
 from basalt.session import checkpoint_dir
 from basalt.sources.tables import read_table
 
@@ -39,6 +40,71 @@ def rfm_scores(lines: DataFrame) -> DataFrame:
     return customers.select(CUSTOMER, "last_purchase", "recency_days", "purchase_days", "quantity", *scores)
 
 
+def product_bundles(spark: SparkSession, data_dir: str, min_support: float = 0.01) -> DataFrame:
+    """Product sets of any size that at least ``min_support`` of all customers own together.
+
+    ``is_largest`` marks sets that no further product fits into.  Products that
+    the catalogue lacks have no name.
+    """
+    baskets = B.lifetime_baskets(read_table(spark, data_dir, "purchases"), CUSTOMER, PRODUCT)
+    sets, n = B.frequent_itemsets_bounded(baskets, min_support, key=CUSTOMER, max_items=None)
+    products = read_table(spark, data_dir, "products").select(F.col("pk_producto").alias("item"), "nombre_producto")
+    in_order = F.array_sort(F.collect_list(F.struct("place", "nombre_producto")))
+    names = (sets.select("items", F.posexplode("items").alias("place", "item")).join(products, "item", "left")
+             .groupBy("items").agg(F.transform(in_order, lambda x: x["nombre_producto"]).alias("names")))
+    return (B.largest_sets(sets).join(names, "items")
+            .select("items", "names", F.col("freq").alias("customers"),
+                    (F.col("freq") / F.lit(float(max(n, 1)))).alias("support"), "is_largest"))
+
+
+def customer_recommendations(spark: SparkSession, data_dir: str, top: int = 5, min_support: float = 0.001,
+                             min_confidence: float = 0.4) -> DataFrame:
+    """Up to ``top`` products for each customer that owners of its products often own as well.
+
+    A product's score is the highest confidence of a rule from one that the
+    customer owns; ``because_of`` names that one.
+    """
+    baskets = B.lifetime_baskets(read_table(spark, data_dir, "purchases"), CUSTOMER, PRODUCT)
+    sets, n = B.frequent_itemsets_bounded(baskets, min_support, key=CUSTOMER)
+    products = read_table(spark, data_dir, "products").select("pk_producto", "nombre_producto")
+    known = products.select("pk_producto")
+    rules = (B.association_rules(sets, n, min_confidence)
+             .select(F.col("antecedents")[0].alias("because_of"), F.col("consequents")[0].alias("pk_producto"),
+                     "confidence")
+             .join(known, "pk_producto", "left_semi")
+             .join(known.withColumnRenamed("pk_producto", "because_of"), "because_of", "left_semi"))
+    owned = baskets.select(CUSTOMER, F.explode("items").alias("because_of"))
+    offers = (owned.join(rules, "because_of")
+              .groupBy(CUSTOMER, "pk_producto")
+              .agg(F.min(F.struct((-F.col("confidence")).alias("less"), "because_of")).alias("best"))
+              .join(owned.withColumnRenamed("because_of", "pk_producto"), [CUSTOMER, "pk_producto"], "left_anti"))
+    best_first = Window.partitionBy(CUSTOMER).orderBy("best.less", "pk_producto")
+    return (offers.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= top)
+            .join(products, "pk_producto")
+            .select(CUSTOMER, "rank", "pk_producto", "nombre_producto", (-F.col("best.less")).alias("score"),
+                    "best.because_of"))
+
+
+CUSTOMER_RECOMMENDATIONS_SQL = """
+WITH b AS (SELECT DISTINCT fk_cliente, fk_producto AS item FROM purchases WHERE fk_producto IS NOT NULL),
+n AS (SELECT CAST(count(DISTINCT fk_cliente) AS DOUBLE) AS n FROM b),
+s AS (SELECT item, count(*) AS freq FROM b GROUP BY item),
+p AS (SELECT x.item AS a, y.item AS c, count(*) AS freq
+      FROM b x JOIN b y ON x.fk_cliente = y.fk_cliente AND x.item <> y.item GROUP BY 1, 2),
+r AS (SELECT p.a, p.c, p.freq / s.freq AS confidence
+      FROM p JOIN s ON s.item = p.a, n
+      WHERE p.freq / n.n >= 0.001 AND p.freq / s.freq >= 0.4
+        AND p.a IN (SELECT pk_producto FROM products) AND p.c IN (SELECT pk_producto FROM products)),
+o AS (SELECT b.fk_cliente, r.c, r.confidence, r.a,
+             row_number() OVER (PARTITION BY b.fk_cliente, r.c ORDER BY r.confidence DESC, r.a) AS k
+      FROM b JOIN r ON b.item = r.a
+      WHERE NOT EXISTS (SELECT 1 FROM b h WHERE h.fk_cliente = b.fk_cliente AND h.item = r.c)),
+t AS (SELECT *, row_number() OVER (PARTITION BY fk_cliente ORDER BY confidence DESC, c) AS rank FROM o WHERE k = 1)
+SELECT t.fk_cliente, CAST(t.rank AS INTEGER) AS rank, t.c AS pk_producto, q.nombre_producto,
+       t.confidence AS score, t.a AS because_of
+FROM t JOIN products q ON q.pk_producto = t.c WHERE t.rank <= 5
+"""
+
 CUSTOMER_RFM_SCORES_SQL = """
 WITH c AS (
   SELECT fk_cliente, max(fk_fecha_servicio) AS last_purchase,

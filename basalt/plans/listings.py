@@ -9,6 +9,8 @@ a listing always land on the same side.
 
 from __future__ import annotations
 
+from typing import TYPE_CHECKING
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from basalt.functions.keys import unit_hash
@@ -21,6 +23,9 @@ from basalt.session import new_work_dir
 from basalt.sources.sinks import write_parquet
 from basalt.sources.tables import read_table
 
+if TYPE_CHECKING:
+    from pyspark.pandas import DataFrame as PandasOnSparkFrame
+
 REVIEW_COLUMNS = ["review_scores_rating", "review_scores_accuracy", "review_scores_cleanliness",
                   "review_scores_checkin", "review_scores_communication",
                   "review_scores_location", "review_scores_value"]
@@ -179,6 +184,30 @@ def listings_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def market_by_neighbourhood(report: DataFrame) -> PandasOnSparkFrame:
+    """The market report as a pandas-style frame whose rows are labelled by neighbourhood.
+
+    ``frame.loc["Mission"]`` gives all room types of one; every call runs as a Spark job.
+    """
+    return report.pandas_api(index_col="neighbourhood_cleansed")
+
+
+def listings_market_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market report of the neighbourhoods that are dearest for at least one room type.
+
+    Written in pandas style: SQL over the frame finds the leaders, labels look them up.
+    """
+    import pyspark.pandas as ps
+
+    path = write_parquet(listings_market_report(spark, data_dir), new_work_dir(spark, "market_report"))
+    market = market_by_neighbourhood(spark.read.parquet(path))
+    # one neighbourhood for each room type, more only if they are equally dear
+    leaders = ps.sql("SELECT DISTINCT neighbourhood_cleansed FROM {market} WHERE price_rank = 1",
+                     market=market.reset_index())
+    found = market.loc[leaders["neighbourhood_cleansed"].to_numpy().tolist()]
+    return found.to_spark(index_col="neighbourhood_cleansed")
+
+
 def numbered_copies(rows: DataFrame) -> DataFrame:
     """Add ``copy``, the id and a running number among equal rows, however rows are partitioned."""
     counted = rows.groupBy(*rows.columns).count()
@@ -401,6 +430,11 @@ g AS (SELECT neighbourhood_cleansed, room_type, count(*) AS listings, quantile_d
 SELECT *, CAST(rank() OVER (PARTITION BY room_type ORDER BY median_price DESC) AS INTEGER) AS price_rank FROM g
 """
 
+LISTINGS_MARKET_LEADERS_SQL = f"""
+WITH m AS ({LISTINGS_MARKET_REPORT_SQL})
+SELECT * FROM m WHERE neighbourhood_cleansed IN (SELECT neighbourhood_cleansed FROM m WHERE price_rank = 1)
+"""
+
 LISTINGS_SPLIT_RANDOM_SQL = f"""
 SELECT id, price,
        CASE WHEN CAST(('0x' || substr(md5('42:' || CAST(id AS VARCHAR) || ':' || CAST(row_number()

@@ -16,7 +16,8 @@ from basalt.operators import baskets as B
 from basalt.operators.rowid import sequential_ids
 from basalt.session import checkpoint_dir, new_work_dir
 from basalt.sources.sinks import write_partitioned, write_parquet, write_report
-from basalt.sources.tables import read_table
+from basalt.sources.tables import read_table, stream_table
+from basalt.streaming.daily_totals import read_daily_totals, update_daily_totals
 
 CUSTOMER, DAY, PRODUCT, QTY = "fk_cliente", "fk_fecha_servicio", "fk_producto", "cantidad_producto"
 
@@ -114,6 +115,16 @@ def purchases_month_partitions(spark: SparkSession, data_dir: str,
     return back.select(CUSTOMER, DAY, PRODUCT, QTY, "fecha_carga", "service_month")
 
 
+def purchases_stream_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lines, quantity and last load per service day, kept current while purchases load.
+
+    With a given ``out_dir`` the next run reads only files that came since.
+    """
+    folder = out_dir or new_work_dir(spark, "purchases_stream_totals")
+    update_daily_totals(stream_table(spark, data_dir, "purchases"), folder, day=DAY, quantity=QTY, loaded="fecha_carga")
+    return read_daily_totals(spark, folder)
+
+
 def product_family_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-based index of each product's family in code-point order (NULL family: NULL)."""
     products = _products(spark, data_dir)
@@ -346,6 +357,13 @@ FROM purchases
 WHERE strftime(fk_fecha_servicio, '%Y-%m') IN ('2023-01', '2023-02')
 """
 
+PURCHASES_STREAM_TOTALS_SQL = """
+SELECT fk_fecha_servicio, count(*) AS lines, CAST(sum(cantidad_producto) AS BIGINT) AS total_quantity,
+       max(fecha_carga) AS last_load
+FROM (SELECT DISTINCT fk_cliente, fk_fecha_servicio, fk_producto, cantidad_producto, fecha_carga FROM purchases)
+GROUP BY fk_fecha_servicio
+"""
+
 PRODUCT_FAMILY_INDEX_SQL = """
 WITH f AS (
   SELECT familia_producto,

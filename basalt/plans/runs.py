@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from basalt.operators import experiments as X
 from basalt.session import new_work_dir
-from basalt.sources.tables import read_table
+from basalt.sources.sinks import write_format
+from basalt.sources.tables import read_format, read_table
+
+RUN_LOG = ("run_id string, experiment_id bigint, parent_run_id string, run_name string, status string, "
+           "start_time timestamp_ntz, end_time timestamp_ntz, dataset_version int, "
+           "params array<struct<key:string,value:string>>, metrics array<struct<key:string,value:double>>, "
+           "tags array<struct<key:string,value:string>>")
+_LOG_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +56,40 @@ def model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.registry_state(read_table(spark, data_dir, "model_events"))
 
 
+def write_run_log(runs: DataFrame, path: str) -> str:
+    """Write runs as JSON lines with their lists of params, metrics and tags nested."""
+    return write_format(runs, path, "json", mode="errorifexists", **_LOG_TIMES)
+
+
+def read_run_log(spark: SparkSession, path: str) -> DataFrame:
+    """Read a log of runs written as nested JSON lines."""
+    return read_format(spark, path, "json", RUN_LOG, **_LOG_TIMES)
+
+
+def first_of_key(entries: str, key: str) -> Column:
+    """Value of the first entry with ``key`` in a list of keys and values; NULL if there is none."""
+    return F.get(F.filter(entries, lambda x: x["key"] == key), 0)["value"]
+
+
+def device_routes(log: DataFrame) -> DataFrame:
+    """The newest finished run of each device with its model and metrics, for routing requests.
+
+    Runs name their device in the tag ``device``.  Of runs that ended together,
+    the one that started later counts, then the greater run_id.
+    """
+    keys = F.transform("metrics", lambda x: x["key"])
+    firsts = F.filter("metrics", lambda x, i: x["key"].isNotNull() & (F.array_position(keys, x["key"]) == i + 1))
+    metrics = F.coalesce(F.map_from_entries(firsts), F.create_map().cast("map<string,double>"))
+    finished = log.select(
+        first_of_key("tags", "device").alias("device"), "run_id", "experiment_id", "start_time", "end_time",
+        first_of_key("params", "model").alias("model"), metrics.alias("metrics")).where(
+        (F.col("status") == "FINISHED") & F.col("end_time").isNotNull() & F.col("device").isNotNull())
+    result = F.struct("run_id", "experiment_id", "end_time", "model", "metrics")
+    newest = finished.groupBy("device").agg(
+        F.max_by(result, F.struct("end_time", "start_time", "run_id")).alias("run"))
+    return newest.select("device", "run.*")
+
+
 # --------------------------------------------------------------------------- equivalent SQL
 # Plain-SQL statements of the same results (DuckDB dialect), used by the tests.
 

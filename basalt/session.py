@@ -23,7 +23,7 @@ _RELEASE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Settings the library relies on: UTC for all date arithmetic, ANSI SQL so a
 # bad cast fails instead of silently producing NULL, and adaptive execution
 # for runtime re-planning (partition coalescing, skew splits, broadcast
-# conversion by measured size).
+# conversion by measured size).  Streams keep their state on disk.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -31,6 +31,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

@@ -6,6 +6,10 @@ the caller chooses (external tables: dropping them keeps the files).
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -17,6 +21,20 @@ def drop_schema(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP SCHEMA IF EXISTS {name} CASCADE")
 
 
+@contextmanager
+def temporary_schema(spark: SparkSession, location: str) -> Iterator[str]:
+    """A new schema that is dropped with its tables at the end, also after an error.
+
+    Tables registered in it from existing files keep their files.
+    """
+    name = f"temporary_{uuid.uuid4().hex[:12]}"
+    create_schema(spark, name, location)
+    try:
+        yield name
+    finally:
+        drop_schema(spark, name)
+
+
 def create_table_as(spark: SparkSession, table: str, query: str, location: str,
                     partitioned_by: list[str] | None = None) -> None:
     """CREATE TABLE ... USING parquet [PARTITIONED BY] LOCATION ... AS <query>."""
@@ -42,6 +60,11 @@ def describe(spark: SparkSession, table: str, extended: bool = False) -> DataFra
     return spark.sql(f"DESCRIBE TABLE {'EXTENDED ' if extended else ''}{table}")
 
 
+def column_types(spark: SparkSession, table: str) -> list[tuple[str, str]]:
+    """Columns in stored order with their types; nested types are written out in full."""
+    return [(f.name, f.dataType.simpleString()) for f in spark.table(table).schema.fields]
+
+
 def analyze(spark: SparkSession, table: str, columns: bool = True) -> DataFrame:
     """Collect table statistics (and column statistics) and return the extended description."""
     spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS"

@@ -56,6 +56,20 @@ def write_report(df: DataFrame, path: str, *, sort_by: list | None = None) -> st
     return path
 
 
+#: Text is quoted where needed, a quote inside it is doubled, and white space at its ends stays.
+CSV_EXPORT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+              "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def write_csv_export(df: DataFrame, path: str) -> str:
+    """Export a flat table as CSV from which ``read_csv_export`` restores every value.
+
+    NULL is an empty field and empty text a pair of quotes.
+    """
+    df.write.mode("errorifexists").options(**CSV_EXPORT).csv(path)
+    return path
+
+
 def write_format(df: DataFrame, path: str, fmt: str, mode: str = "errorifexists",
                  **options) -> str:
     """Write in another file format (json, orc, csv, text, libsvm, ...) with its options."""

@@ -7,9 +7,13 @@ the Parquet scan by Catalyst.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from basalt.sources.sinks import CSV_EXPORT
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -20,6 +24,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """Read the Parquet table ``name`` as a stream of files, new ones included."""
+    path = table_path(base_dir, name)
+    # as a pattern, the path may be a single file as well as a folder
+    return (spark.readStream.schema(spark.read.parquet(path).schema)
+            .option("maxFilesPerTrigger", files_per_batch).parquet(f"{path[:-1]}[{path[-1]}]"))
+
+
 def read_csv(spark: SparkSession, path: str, *, sep: str = ",", header: bool = True,
              schema: StructType | str | None = None, multiline: bool = False) -> DataFrame:
     """Read delimited text; give a schema for production reads (inference costs a pass)."""
@@ -33,6 +45,18 @@ def read_csv(spark: SparkSession, path: str, *, sep: str = ",", header: bool = T
     return reader.csv(path)
 
 
+def read_csv_export(spark: SparkSession, path: str, schema: str, malformed: str = "_malformed") -> DataFrame:
+    """Read CSV whose quoted texts may run over several lines, without changing a character.
+
+    The column ``malformed`` holds the text of records that don't fit
+    ``schema`` and is NULL for all others.
+    """
+    # no text can equal the mark for NULL, so 'null' and empty text stay what they are
+    return (spark.read.schema(f"{schema}, {malformed} string").options(**CSV_EXPORT)
+            .option("multiLine", True).option("nullValue", uuid.uuid4().hex)
+            .option("columnNameOfCorruptRecord", malformed).csv(path))
+
+
 def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read JSON lines, nested records included."""
     reader = spark.read

@@ -121,6 +121,39 @@ def test_bounded_miner_matches_brute_force_pairs(spark):
     assert got == want
 
 
+def test_levels_of_any_size_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(B, "SLICE_ITEMS", 3)
+    rows = [(c, [i for i in range(9) if (c * 7 + i * i) % 5 < 3]) for c in range(40)] + [(40, list(range(9))), (41, [])]
+    baskets = spark.createDataFrame(rows, "c bigint, items array<bigint>")
+    want = {s: k for size in range(1, 10) for s in itertools.combinations(range(9), size)
+            if (k := sum(set(s) <= set(items) for _, items in rows)) / len(rows) >= 0.2}
+    assert max(map(len, want)) >= 4
+    for most in (1, 3, 4, None):
+        sets, n = B.frequent_itemsets_bounded(baskets, 0.2, key="c", max_items=most)
+        got = {tuple(r["items"]): r["freq"] for r in sets.collect()}
+        assert n == len(rows) and got == {s: k for s, k in want.items() if len(s) <= (most or 9)}
+    largest = {tuple(r["items"]) for r in B.largest_sets(sets).where("is_largest").collect()}
+    assert largest == {s for s in want if not any(set(s) < set(t) for t in want)}
+    assert B.frequent_itemsets_bounded(baskets.limit(0), 0.2, key="c", max_items=None)[0].count() == 0
+
+
+def test_bundles_are_the_sets_that_enough_customers_own(spark, sf0001):
+    from basalt.plans.customers import product_bundles
+    from basalt.sources.tables import read_table
+
+    found = {tuple(r["items"]): r for r in product_bundles(spark, sf0001, min_support=0.05).collect()}
+    lines = read_table(spark, sf0001, "purchases").where("fk_producto IS NOT NULL")
+    owned = [set(r["items"]) for r in B.lifetime_baskets(lines, "fk_cliente", "fk_producto").collect()]
+    names = {r["pk_producto"]: r["nombre_producto"] for r in read_table(spark, sf0001, "products").collect()}
+    singles = {i for b in owned for i in b if sum(i in x for x in owned) / len(owned) >= 0.05}
+    assert {s[0] for s in found if len(s) == 1} == singles and max(map(len, found)) > 1
+    for items, r in found.items():
+        assert r["customers"] == sum(set(items) <= b for b in owned) and r["support"] == r["customers"] / len(owned)
+        assert r["names"] == [names.get(i) for i in items]
+        more = any(sum(set(items) | {i} <= b for b in owned) / len(owned) >= 0.05 for i in singles - set(items))
+        assert r["is_largest"] == (not more)
+
+
 def test_sequential_ids_are_dense_and_follow_the_order(spark):
     df = spark.range(0, 1000).select((F.col("id") * 7919 % 1000).alias("k")).repartition(7)
     out = sequential_ids(df, ["k"], "rid").collect()

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from basalt.plans import comments as CM
+from basalt.sources.sinks import write_csv_export
 from basalt.streaming.index_sync import EmbeddingIndex, hashing_encoder
 from tests.oracle import assert_same
 
@@ -77,3 +80,32 @@ def test_monthly_terms_count_each_live_comment_once(spark):
     assert {tuple(r) for r in found.collect()} == {
         ("2024-01", "muy", 1, 1 / 3), ("2024-01", "bueno", 1, 1 / 3), ("2024-01", "de", 1, 1 / 3),
         ("2024-01", "bueno\u0301", 1, 1 / 3), ("2024-02", "éxito", 1, 1.0)}
+
+
+def test_search_finds_live_comments_only(spark, tmp_path):
+    table = str(tmp_path / "in")
+    _feed(spark).write.parquet(f"{table}/comments.parquet")
+    out = str(tmp_path / "index")
+    for _ in range(2):  # the second time the index is up to date already
+        rows = CM.comment_search(spark, table, ("ahora sí", "Volví", "lento", ""), k=2, out_dir=out).collect()
+        best = {r["query"]: r for r in rows if r["rank"] == 1}
+        assert {r["text"] for r in rows} == {"Volví", "Ahora sí"} and "" not in best
+        assert best["Volví"]["text"] == "Volví" and abs(best["Volví"]["score"] - 1) < 1e-5
+        assert best["ahora sí"]["Columna1"] == 3 and abs(best["ahora sí"]["score"] - 1) < 1e-5
+
+
+def test_import_keeps_every_character_and_sets_bad_records_aside(spark, tmp_path):
+    # invented texts, some deliberately corrupted, made up for this test
+    texts = [None, "", " ", "null", "12", "a\r\nb", "a\rb", "\n", "\r\n", '"', '""', 'a"b', "\\", 'a\\"b', "\\N", "a,b", ",",
+             "  x  ", "\tx\t", "#x", "\ufeffq", "\U0001f600 e\u0301", "a\x00b", '"\n"', 'x\\', '"\\', "b\n\n\nc\n", "z" * 5000]
+    rows = [(i, t, "insert", 7, dt.datetime(2024, 1, 2, 3, 4, 5, 678901 + i)) for i, t in enumerate(texts)]
+    feed = spark.createDataFrame(rows, CM.FEED)
+    export = write_csv_export(feed.repartition(3), str(tmp_path / "export"))
+    (tmp_path / "export" / "part-extra.csv").write_text(
+        f"{','.join(feed.columns)}\nseven,text,insert,1,2024-01-02T03:04:05.000001\n8,too short\n")
+    found = CM.import_comments(spark, export, str(tmp_path / "out"))
+    assert found.columns == feed.columns and sorted(map(tuple, found.collect())) == rows
+    aside = spark.read.parquet(str(tmp_path / "out" / "set_aside"))
+    assert sorted(r[0].split(",")[0] for r in aside.collect()) == ["8", "seven"]
+    counts = spark.read.option("header", True).csv(str(tmp_path / "out" / "counts")).first()
+    assert tuple(counts) == (str(len(rows)), "2")

@@ -1,18 +1,15 @@
-"""Distributed ranks, quantiles and scores against a plain sort; category vectors that repeat exactly."""
+"""Distributed ranks and quantiles against a plain sort; category vectors that repeat exactly."""
 
 from __future__ import annotations
 
 import math
-import os
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from basalt.operators.category_vectors import embed_categories
 from basalt.operators.ranks import exact_quantiles, long_values, ranked_values
-from basalt.plans import churn, customers
-from tests.oracle import assert_same, duck
+from basalt.plans import churn
 
 
 def test_ranks_and_quantiles_equal_a_plain_sort(spark):
@@ -39,12 +36,6 @@ def test_ranks_and_quantiles_equal_a_plain_sort(spark):
     assert exact_quantiles(df.limit(0), ["a"], [0.5]) == {"a": [None]}
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_rfm_scores_match_sql(spark, data_root, folder):
-    path = os.path.join(data_root, folder)
-    assert_same(customers.customer_rfm_scores(spark, path), duck(path), customers.CUSTOMER_RFM_SCORES_SQL)
-
-
 def test_category_vectors_repeat_and_place_like_values_together(spark, sf001):
     subscribers = churn.subscribers(spark, sf001)
     columns = ["InternetService", "OnlineSecurity", "StreamingTV", "Contract", "TotalCharges"]

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from basalt.operators import experiments as X
+from basalt.plans import runs
 from basalt.sources.tables import read_table
 
 
@@ -72,3 +75,21 @@ def test_first_entry_of_repeated_key_wins(spark):
                                "m array<struct<key:string,value:double>>")
     assert df.select(X.as_map("m")).first()[0] == {"a": 1.0, "b": 2.0}
     assert df.select(X.entry_value("m", "a")).first()[0] == 1.0
+
+
+def test_each_device_is_routed_to_its_newest_finished_run(spark, tmp_path):
+    day = [dt.datetime(2024, 1, d, 1, 2, 3, 456789) for d in range(1, 8)]
+
+    def run(name, end, start=day[0], status="FINISHED", tags=(("device", "5"),), params=(("model", "gbt"),), metrics=()):
+        return (name, 1, None, None, status, start, end, 1, list(params), list(metrics), list(tags))
+
+    rows = [run("a", day[1]), run("b", day[3], day[1]), run("c", day[3], day[2], metrics=[("r2", 0.5), ("r2", 0.1), (None, 1.0), ("R2", None)]),
+            run("d", day[3], day[2], params=[("Model", "x")], metrics=[("r2", 0.25)], tags=[("source", "x"), ("device", "5"), ("device", "6")]),
+            run("e", None), run("f", day[5], status="FAILED"), run("g", day[5], tags=[("device", None), ("device", "9")]),
+            run("h", day[4], tags=[(None, "5"), ("device", " 5")], params=[("model", None), ("model", "y")]), run("i", day[6], tags=[])]
+    log = runs.write_run_log(spark.createDataFrame(rows, runs.RUN_LOG), str(tmp_path / "log"))
+    assert runs.read_run_log(spark, log).orderBy("run_id").collect() == spark.createDataFrame(rows, runs.RUN_LOG).collect()
+    found = {r["device"]: tuple(r)[1:] for r in runs.device_routes(runs.read_run_log(spark, log)).collect()}
+    assert found == {"5": ("d", 1, day[3], None, {"r2": 0.25}), " 5": ("h", 1, day[4], None, {})}
+    without_d = runs.device_routes(runs.read_run_log(spark, log).where("run_id <> 'd'")).where("device = '5'").first()
+    assert (without_d["run_id"], without_d["model"], without_d["metrics"]) == ("c", "gbt", {"r2": 0.5, "R2": None})

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pytest
 
 from basalt.operators import vectors as V
 from basalt.plans import devices, embeddings
@@ -74,12 +73,23 @@ def test_kmeans_stores_centres_for_small_round_budgets(spark, sf001, tmp_path):
     assert counts == {1: 10, 2: 10, 3: 10}
 
 
-def test_search_refuses_too_many_query_values_before_fetching_them(spark, monkeypatch):
-    monkeypatch.setattr(V, "MAX_QUERY_VALUES", 5)
-    rows = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [1.0, 1.0])], "id long, v array<double>")
-    fetch = type(rows).collect
-    fetched = []
-    monkeypatch.setattr(type(rows), "collect", lambda df: fetched.append(df.columns) or fetch(df))
-    with pytest.raises(ValueError, match="broadcast budget"):
-        V.cosine_top_k(rows, rows, cand_id="id", cand_vec="v", query_id="id", query_vec="v")
-    assert ["id", "v"] not in fetched
+def test_search_in_blocks_equals_brute_force(spark):
+    draw = np.random.default_rng(4)
+    rows = [(i, draw.normal(size=3).round(1).tolist()) for i in range(120)] + [(120, [0.0] * 3), (121, None)]
+    table = spark.createDataFrame(rows, "id long, v array<double>").repartition(3)
+    asked = table.where("id % 5 = 0 OR id = 121").selectExpr("concat('q', id) AS name", "v AS wanted")
+    x = np.array([v for _, v in rows[:120]])
+    x = x / np.linalg.norm(x, axis=1)[:, None]
+    expected = [(f"q{q}", rank, i) for q in range(0, 120, 5)
+                for rank, i in enumerate(np.lexsort((np.arange(120), -(x @ x[q]).round(12)))[:4].tolist(), 1)]
+    for values in (7, 10_000):
+        found = V.cosine_top_k(table, asked, cand_id="id", cand_vec="v", query_id="name", query_vec="wanted", k=4,
+                               block_values=values).collect()
+        # equal directions may differ in the last digit, so they are compared by score
+        assert len(found) == len(expected)
+        by_place = {(r["name"], r["rank"]): r for r in found}
+        for name, rank, i in expected:
+            r, q = by_place[name, rank], int(name[1:])
+            assert abs(r["score"] - x[i] @ x[q]) < 1e-9 and abs(r["score"] - x[r["id"]] @ x[q]) < 1e-9
+    none = V.cosine_top_k(table, asked.limit(0), cand_id="id", cand_vec="v", query_id="name", query_vec="wanted")
+    assert none.columns == ["name", "rank", "id", "score"] and none.count() == 0
