@@ -15,9 +15,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from basalt.llm.text import Digests, byte_slices, first_of_each, word_bounds
+from basalt.llm.text import byte_slices, distinct_words, first_of_each, word_bounds
 
 DEAD = -1
+#: So few words are finished one by one, since one can be as long as a text.
+FEW_WORDS = 4
 #: Bytes scanned together: many enough for most words to be repetitions.
 SLICE_BYTES = 1 << 22
 
@@ -95,6 +97,22 @@ class PieceMatcher:
         found[many] = self.rows[self.row[nodes[many]], data[many]]
         return found
 
+    def _finish(self, node: int, rest: bytes) -> list[int]:
+        """Nodes popped while one word reads its ``rest``, and the node it ends at."""
+        popped = []
+        for byte in rest:
+            while node != DEAD:
+                row = self.row[node]
+                child = self.rows[row, byte] if row else self.lone_child[node] * (self.lone_byte[node] == byte)
+                if child:
+                    node = int(child)
+                    break
+                popped.append(node)
+                node = int(self.fail[node])
+            else:
+                break
+        return [*popped, node]
+
     def _run(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray
              ) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
         """Pieces per word, whether it is unknown, and every pop as (words, nodes) in order."""
@@ -119,9 +137,13 @@ class PieceMatcher:
         for byte in self.marker:
             step(len(order), np.full(len(order), byte, np.uint8))
         active, i = len(order), 0
-        while active := int(np.searchsorted(-lengths[:active], -i, "left")):
+        while (active := int(np.searchsorted(-lengths[:active], -i, "left"))) > FEW_WORDS:
             step(active, data[at[:active] + i])
             i += 1
+        for word in range(active):
+            popped = self._finish(int(nodes[word]), data[at[word] + i: at[word] + lengths[word]].tobytes())
+            nodes[word] = popped.pop()
+            pops += [(order[word: word + 1], np.array([node])) for node in popped]
         while len(rest := np.flatnonzero(nodes > 0)):
             pop(rest)
         counts = np.zeros(len(order), np.int64)
@@ -134,13 +156,13 @@ class PieceMatcher:
 
     def count(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Number of pieces of each word ``data[starts[i]:ends[i]]``."""
-        first, same = first_of_each(Digests(data).of(starts, ends))
+        first, same = first_of_each(distinct_words(data, starts, ends)[0])
         return self._run(data, starts[first], ends[first])[0][same]
 
     def split(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray
               ) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all words in order, and the number of pieces of each word."""
-        first, same = first_of_each(Digests(data).of(starts, ends))
+        first, same = first_of_each(distinct_words(data, starts, ends)[0])
         counts, lost, pops = self._run(data, starts[first], ends[first])
         cursor = np.cumsum(counts) - counts
         ids = np.full(int(counts.sum()), self.unknown, np.int32)

@@ -95,7 +95,7 @@ def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the mix takes from each document."""
-    return schedule(read_table(spark, folder, "documents")).drop("sent")
+    return schedule(read_table(spark, folder, "documents")).drop("finishes")
 
 
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,10 @@ travel as one run.  Runs that are equal as a whole need no text: all but the
 first are repeats.  Only where runs of one anchor differ are their texts
 fetched, and an enhanced suffix array of the bucket is scanned with a stack for
 its common-prefix intervals.
+
+A line that stands in very many documents puts runs of all of them into one
+bucket.  Such a bucket is never gathered: its strings are counted by their
+digests instead, each on its own.
 """
 
 from __future__ import annotations
@@ -18,11 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from basalt.llm.text import Digests, byte_slices, mix
+from basalt.operators.rowid import sequential_ids
 from basalt.session import checkpoint_dir
 
 LENGTH = 100
 ANCHOR_BYTES = 32
-#: Text of whole buckets that is searched together.
+#: Text of whole buckets that is searched together, and the most that one bucket may hold.
 BUCKET_BYTES = 1 << 21
 _PLACE = np.uint64((1 << 32) - 1)
 _RUN = "anchor long, run long, doc_id long, at int, n int, also array<struct<doc_id:long,at:int>>"
@@ -189,13 +194,34 @@ def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(columns[3], pa.binary())], ["anchor", "doc_id", "at", "piece"])
 
 
+def _strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Digest and place of each string in the listed runs."""
+    for batch in batches:
+        for doc, text, runs in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            data = np.frombuffer(text.encode(), np.uint8)
+            at = np.concatenate([np.arange(r["at"], r["at"] + r["n"]) for r in runs])
+            digests = mix(Digests(data).of(at, at + LENGTH)).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(digests), pa.array(np.full(len(at), doc)), pa.array(at.astype(np.int32))],
+                ["string", "doc_id", "at"])
+
+
+def _later_strings(strings: DataFrame) -> DataFrame:
+    """Spans of all strings but the first of equal ones."""
+    place = F.struct("doc_id", "at")
+    firsts = (strings.groupBy("string").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+              .where("n > 1").select("string", "first"))
+    return (strings.join(firsts, "string").where(place != F.col("first"))
+            .select("doc_id", F.col("at").alias("start"), (F.col("at") + LENGTH).alias("stop")))
+
+
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """Byte spans (doc_id, start, stop) covered by 100-byte strings that also start earlier.
 
     Earlier means in a document with a smaller doc_id, or further ahead in the
-    same one.  Spans of a document may overlap.  ``documents`` has doc_id and
-    text; NULL and short texts have no spans, and rows repeated under one doc_id
-    count as one document.
+    same one.  Spans of a document may overlap.  ``documents`` has doc_id, a
+    whole number of its own for each text, and text; NULL and short texts have
+    no spans.
     """
     checkpoint_dir(documents.sparkSession)
     texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
@@ -203,19 +229,43 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     bucket = Window.partitionBy("anchor").orderBy("run", "doc_id", "at")
     whole = bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     equal = Window.partitionBy("anchor", "run").orderBy("doc_id", "at")
+    is_first = F.struct("doc_id", "at") == F.col("first")
     marked = (runs.withColumn("mixed", F.min("run").over(whole) != F.max("run").over(whole))
               .withColumn("first", F.first(F.struct("doc_id", "at")).over(equal))
-              .where(F.col("mixed") | (F.size("also") > 0) | (F.struct("doc_id", "at") != F.col("first"))).checkpoint())
+              .withColumn("large", F.sum(F.when(is_first, F.col("n") + LENGTH)).over(whole) > BUCKET_BYTES)
+              .where(F.col("mixed") | (F.size("also") > 0) | ~is_first).checkpoint())
     places = F.concat(F.array(F.struct("doc_id", "at")), "also")
     later = (marked.select("n", F.explode(F.filter(places, lambda p: p != F.col("first"))).alias("p"))
              .select("p.doc_id", F.col("p.at").alias("start"), (F.col("p.at") + F.col("n") + LENGTH - 1).alias("stop")))
-    unclear = (marked.where(F.col("mixed") & (F.struct("doc_id", "at") == F.col("first")))
-               .groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "at", "n")).alias("runs")))
-    pieces = texts.join(unclear, "doc_id").select("doc_id", "text", "runs").mapInArrow(
-        _pieces, "anchor long, doc_id long, at int, piece binary")
+
+    def unclear(large: bool) -> DataFrame:
+        rows = marked.where(F.col("mixed") & is_first & (F.col("large") == large))
+        listed = rows.groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "at", "n")).alias("runs"))
+        return texts.join(listed, "doc_id").select("doc_id", "text", "runs")
+
+    pieces = unclear(False).mapInArrow(_pieces, "anchor long, doc_id long, at int, piece binary")
     searched = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _search, "doc_id long, start int, stop int")
-    return later.unionByName(searched)
+    found = later.unionByName(searched)
+    if marked.where("mixed AND large").isEmpty():
+        return found
+    strings = unclear(True).mapInArrow(_strings, "string long, doc_id long, at int").checkpoint()
+    return found.unionByName(_later_strings(strings))
+
+
+def _numbered(documents: DataFrame) -> DataFrame:
+    """doc_id, text and number: the doc_id where each row has its own, else the place in their order.
+
+    Rows without doc_id come last, and equal rows share a number.
+    """
+    rows = documents.select("doc_id", "text")
+    if rows.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        return rows.withColumn("number", F.col("doc_id").cast("long"))
+    digest = F.sha2("text", 256)
+    order = [F.col("doc_id").isNull(), F.col("doc_id"), F.col("digest")]
+    numbers = sequential_ids(rows.select("doc_id", digest.alias("digest")).distinct(), order, "number")
+    same = rows["doc_id"].eqNullSafe(numbers["doc_id"]) & F.sha2(rows["text"], 256).eqNullSafe(numbers["digest"])
+    return rows.join(numbers, same).select(rows["doc_id"], rows["text"], "number")
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,7 +289,13 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
-    """Cut repeated passages: doc_id, n_bytes, n_removed, n_spans and kept, the bytes left."""
-    spans = repeated_spans(documents).groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-    return (documents.select("doc_id", "text").join(spans, "doc_id", "left").select("doc_id", "text", "spans")
+    """Cut repeated passages: doc_id, n_bytes, n_removed, n_spans and kept, the bytes left.
+
+    Different texts under one doc_id, or without one, are documents of their
+    own; rows that are equal as a whole count as one document and get the same result.
+    """
+    texts = _numbered(documents)
+    spans = (repeated_spans(texts.select(F.col("number").alias("doc_id"), "text"))
+             .groupBy(F.col("doc_id").alias("number")).agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
+    return (texts.join(spans, "number", "left").select("doc_id", "text", "spans")
             .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))

@@ -215,6 +215,58 @@ def test_mix_meets_targets_and_repeats(spark):
     assert mixed.columns == documents.columns and mixed.groupBy("doc_id").count().agg(F.max("count")).first()[0] <= 2
 
 
+def test_mix_takes_the_words_with_the_earliest_finish_times(spark):
+    rows = [(i % 90 or None, "w " * (1 + i * i % 700), ["a", "b", "b", "c"][i % 4], i) for i in range(200)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, finish int").repartition(5)
+    found = schedule(documents).collect()
+    assert len(found) == len(rows) and sum(r["size"] for r in found) == sum(len(t.split()) for _, t, *_ in rows)
+    # the queue of each source, word by word, in the order that the finish times tell
+    queue, budget = [], 0
+    by_source: dict[int, list] = {}
+    for r in found:
+        by_source.setdefault(r["source_size"], []).append(r)
+    for size, members in by_source.items():
+        target = members[0]["target"]
+        budget += int(target)
+        queue += [(k / target, size) for k in range(1, 2 * size + 1)]
+    taken = {size: 0 for size in by_source}
+    for _, size in sorted(queue)[:budget]:
+        taken[size] += 1
+    assert {size: sum(r["taken"] for r in members) for size, members in by_source.items()} == taken
+    # every source goes on in order: one row at most is taken in part
+    for members in by_source.values():
+        assert sum(r["taken"] % r["size"] > 0 for r in members) <= 1
+        assert max(r["taken"] // r["size"] for r in members) - min(r["taken"] // r["size"] for r in members) <= 1
+    mixed = mixed_documents(documents)
+    assert mixed.columns == documents.columns
+
+
+def test_common_lines_and_shared_ids(spark, monkeypatch):
+    monkeypatch.setattr("basalt.llm.repeats.BUCKET_BYTES", 3000)
+    draw = random.Random(9)
+    noise = ["".join(draw.choices("abcdefgh", k=150)) for _ in range(80)]
+    line = "this line of fifty-nine bytes stands in all of the documents"
+    long_line = line + " and this one goes on to ninety"
+    rows = [a + line + b for a, b in zip(noise[::2], noise[1::2])] + [a + long_line + b for a, b in zip(noise[1::2], noise)]
+    rows += [rows[3], rows[50][100:300], None, ""]
+    ids = [i // 2 if i % 7 else None for i in range(len(rows))]
+    documents = spark.createDataFrame(list(zip(ids, rows)), "doc_id long, text string").repartition(4)
+    order = sorted(range(len(rows)), key=lambda i: (ids[i] is None, ids[i] or 0, rows[i] is not None,
+                                                    hashlib.sha256((rows[i] or "").encode()).hexdigest()))
+    seen: set[bytes] = set()
+    expected = []
+    for i in order:
+        data = (rows[i] or "").encode()
+        gone = np.zeros(len(data), bool)
+        for at in range(len(data) - 99):
+            gone[at: at + 100] |= data[at: at + 100] in seen
+            seen.add(data[at: at + 100])
+        expected.append((ids[i], len(data), int(gone.sum()), bytes(b for b, out in zip(data, gone) if not out)))
+    found = [(r["doc_id"], r["n_bytes"], r["n_removed"], bytes(r["kept"])) for r in remove_repeats(documents).collect()]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+    assert sum(r[2] for r in expected) >= 400
+
+
 def test_empty_tables(spark):
     none = table(spark, ["x"]).where("doc_id < 0")
     items = spark.createDataFrame([(1, "one two")], "item_id long, text string")

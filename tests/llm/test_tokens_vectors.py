@@ -50,6 +50,15 @@ def test_piece_counts_are_greedy(spark):
         assert found[i] == (len(words), sum(len(greedy(w) or [0]) for w in words))
 
 
+def test_equal_digests_and_very_long_words(spark):
+    # the order of Thue and Morse and its opposite: different words that polynomial digests can't tell apart
+    bits = [bin(i).count("1") % 2 for i in range(4096)]
+    words = ["".join("ab"[b] for b in bits), "".join("ba"[b] for b in bits), "abcde" * 40_000]
+    found = {r["doc_id"]: r["n_tokens"] for r in count_pieces(spark, documents(spark, [*words, " ".join(words)]), VOCABULARY).collect()}
+    assert [found[i] for i in range(3)] == [len(greedy(w)) for w in words[:2]] + [1 + 2 * 39_999]
+    assert found[3] == sum(found[i] for i in range(3))
+
+
 def test_permutation_is_one_to_one():
     for size in (1, 2, 3, 17, 1000):
         assert sorted(permuted(np.arange(size), size, 5)) == list(range(size))
@@ -150,4 +159,6 @@ def test_nearest_vectors_recall_ties_and_odd_rows(spark):
         hits += len(set(order) & {i for i, _ in got})
         assert len(got) == 20 and np.allclose([s for _, s in got], scores[[i for i, _ in got]], rtol=1e-12)
     assert hits >= 0.9 * 20 * len(by_query)
-    assert [i for i, _ in by_query[0]] == list(range(100, 120)) or by_query[0][0][1] >= by_query[0][-1][1]
+    assert all(got == sorted(got, key=lambda x: (-x[1], x[0])) for got in by_query.values())
+    equal = [i for i, score in by_query[0] if score == exact[0] @ exact[0]]
+    assert equal == list(range(100, 100 + len(equal))) and equal
