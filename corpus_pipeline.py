@@ -31,49 +31,45 @@ def by_row(docs: DataFrame) -> DataFrame:
     """The rows of a table read from Parquet files, with a key of their own as ``doc_id``.
 
     The key is the place at which the row is stored, so it is the same at every
-    reading.  ``own_id`` has the doc_id of the table.
+    reading.  ``stored`` has the whole row as it is in the table.
     """
     checkpoint_dir(docs.sparkSession)
-    path = F.col("_metadata.file_path").alias("path")
+    path = F.col("_metadata.file_path").alias("_path")
     # one row for each file
     files = docs.select(path).distinct().select(
-        "path", F.row_number().over(Window.orderBy("path")).cast("long").alias("file")).checkpoint()
-    placed = docs.select("*", path, F.col("_metadata.row_index").alias("place")).join(F.broadcast(files), "path")
-    return (placed.withColumnRenamed("doc_id", "own_id")
-            .withColumn("doc_id", F.shiftleft("file", PLACE_BITS) + F.col("place")).drop("path", "file", "place"))
+        "_path", F.row_number().over(Window.orderBy("_path")).cast("long").alias("_file")).checkpoint()
+    placed = docs.select(F.struct("*").alias("stored"), path, F.col("_metadata.row_index").alias("_place")).join(files, "_path")
+    key = F.shiftleft("_file", PLACE_BITS) + F.col("_place")
+    return placed.select(key.alias("doc_id"), "stored.text", "stored.source", "stored")
 
 
-def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    return rows.select(*[F.col("own_id").alias(c) if c == "doc_id" else c for c in docs.columns])
-
-
-def _only(rows: DataFrame, kept: DataFrame, docs: DataFrame) -> DataFrame:
-    return _restored(rows.join(kept.select("doc_id"), "doc_id", "left_semi"), docs)
+def _only(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    return rows.join(kept.select("doc_id"), "doc_id", "left_semi").select("stored.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the grammar learned from the labels doesn't find toxic."""
     model = fit_toxicity(docs, read_table(spark, sf_dir, "labels").where(~held_out("doc_id")))
     rows = by_row(docs)
-    return _only(rows, score_toxicity(rows, model).where("score < 0.5"), docs)
+    return _only(rows, score_toxicity(rows, model).where("score < 0.5"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
     rows = by_row(docs)
-    return _only(rows, near_duplicates(rows).where("kept"), docs)
+    return _only(rows, near_duplicates(rows).where("kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of benchmark items."""
     rows = by_row(docs)
     found = find_contamination(rows, read_table(spark, sf_dir, "benchmark"))
-    return _only(rows, found.where("NOT contaminated"), docs)
+    return _only(rows, found.where("NOT contaminated"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in the order of the mix; those of favoured sources occur more than once."""
-    return _restored(mixed_documents(by_row(docs)), docs)
+    return mixed_documents(by_row(docs)).select("stored.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
