@@ -22,16 +22,15 @@ class KeyError_(ValueError):
 
 
 def check_keys(df: DataFrame, keys: list[str]) -> None:
-    """Fail unless every key column exists, is never NULL and the key is unique."""
+    """Fail unless every key column exists, is never NULL and the key is unique; reads ``df`` once."""
     missing = [k for k in keys if k not in df.columns]
     if missing:
         raise KeyError_(f"key columns {missing} are not in the table")
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    dup_keys = df.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count()
-    nulls = df.where(any_null).limit(1).count()
+    nulls, most = df.groupBy(*keys).count().agg(F.bool_or(any_null), F.max("count")).first()
     if nulls:
         raise KeyError_(f"NULL values in key {keys}")
-    if dup_keys:
+    if (most or 0) > 1:
         raise KeyError_(f"repeated values of key {keys}")
 
 
@@ -148,9 +147,12 @@ def training_set(labels: DataFrame, features: DataFrame, key: str,
 
 def save_feature_table(table: VersionedTable, df: DataFrame, keys: list[str],
                        operation: str = "CREATE") -> int:
-    """Check keys, then write ``df`` as the next version with its key recorded."""
-    check_keys(df, keys)
-    return table.write(df, operation, primary_keys=keys)
+    """Write ``df`` as the next version with its key recorded.
+
+    The keys are checked on the written rows, so ``df`` is computed once; with
+    bad keys the table stays as it was.
+    """
+    return table.write(df, operation, primary_keys=keys, check=lambda stored: check_keys(stored, keys))
 
 
 def asof_join(labels: DataFrame, features: DataFrame, key: str, label_time: str,

@@ -20,24 +20,35 @@ def _q(c: str) -> Column:
 
 
 def profile(df: DataFrame) -> DataFrame:
-    """Type, non-NULL and NULL counts, distinct count, min, max (as text), mean and stddev."""
-    parts = []
+    """Type, non-NULL and NULL counts, distinct count, min, max (as text), mean and stddev.
+
+    Distinct values are counted from one table of (column, value), which partial
+    aggregation keeps as small as the number of different values.
+    """
+    parts, values = [], []
     for i, f in enumerate(df.schema.fields):
         c = _q(f.name)
         is_double = isinstance(f.dataType, (DoubleType, FloatType))
+        # adding 0 makes negative zero the same as zero
+        values.append(F.struct(F.lit(f.name).alias("column_name"),
+                               (c + F.lit(0.0) if is_double else c).cast("string").alias("value")))
         parts.append(F.struct(
             F.lit(f.name).alias("column_name"),
             F.lit(f.dataType.simpleString()).alias("data_type"),
             F.count(c).alias("non_null"),
             F.count_if(c.isNull()).alias("nulls"),
-            F.count_distinct(c).alias("distinct"),
             F.min(c).cast("string").alias("min"),
             F.max(c).cast("string").alias("max"),
             (F.avg(c) if is_double else F.lit(None).cast("double")).alias("mean"),
             (F.stddev_samp(c) if is_double else F.lit(None).cast("double")).alias("stddev"),
         ).alias(f"p{i}"))
     wide = df.agg(*parts)
-    return wide.select(F.inline(F.array(*[F.col(f"p{i}") for i in range(len(parts))])))
+    stats = wide.select(F.inline(F.array(*[F.col(f"p{i}") for i in range(len(parts))])))
+    different = (df.select(F.inline(F.array(*values))).where("value IS NOT NULL").distinct()
+                 .groupBy("column_name").agg(F.count("*").alias("distinct")))
+    return (stats.join(different, "column_name", "left")
+            .select("column_name", "data_type", "non_null", "nulls", F.coalesce("distinct", F.lit(0)).alias("distinct"),
+                    "min", "max", "mean", "stddev"))
 
 
 def missing_report(df: DataFrame) -> DataFrame:

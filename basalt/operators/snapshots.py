@@ -1,32 +1,29 @@
-"""Versioned datasets: plain Parquet per version plus a small manifest table.
-
-Layout under a dataset folder::
-
-    version=0/ ... Parquet files of version 0
-    version=1/ ...
-    _manifest/     JSON records: version, committed_at, operation, rows,
-                   schema (JSON), primary_keys, expired
-
-There is a single writer and no transaction log: a version becomes visible
-when its manifest record is written, after its data files are complete.
-Readers resolve a version number or a point in time through the manifest
-(one record per commit, so it is tiny) and read only that version's folder.
-Expiring old versions appends tombstone records, after which reading them is
-an error; removing their files is left to the storage's own lifecycle.
+"""Versions of a table, kept side by side as Parquet.
+
+``<path>/commits`` is a table with one row per version: when and by which
+operation it was written, its rows, its key and the folder of its files.
+Earlier states, the history and expiry are filters on that table.  There is one
+writer at a time, and a version can be seen once its commit is written, after
+its data.  Expired versions can no longer be read; deleting their files is left
+to the storage's own lifecycle.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 RETENTION_GUARD_HOURS = 168  # seven days
 
-_MANIFEST_SCHEMA = ("version BIGINT, committed_at TIMESTAMP_NTZ, operation STRING, rows BIGINT, "
-                    "schema STRING, primary_keys ARRAY<STRING>, expired BOOLEAN")
+_COMMITS = ("version BIGINT, committed_at TIMESTAMP_NTZ, operation STRING, rows BIGINT, "
+            "primary_keys ARRAY<STRING>, folder STRING")
+#: Operations whose row says that versions before its own can't be read any more.
+_ENDS = ("EXPIRE", "DROP")
 
 
 class VersionError(ValueError):
@@ -41,122 +38,88 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._cached: list[dict] | None = None
-
-    # ------------------------------------------------------------------ manifest
-    def _manifest_path(self) -> str:
-        return f"{self.path}/_manifest"
 
-    def _records(self) -> list[dict]:
-        """Manifest records; kept in memory after the first read (this object is the writer)."""
-        if self._cached is not None:
-            return self._cached
+    def _commits(self) -> DataFrame:
         try:
-            rows = self.spark.read.schema(_MANIFEST_SCHEMA).json(self._manifest_path()).collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                rows = []
-            else:
+            return self.spark.read.schema(_COMMITS).parquet(f"{self.path}/commits")
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
                 raise
-        self._cached = [r.asDict() for r in rows]
-        return self._cached
+            return self.spark.createDataFrame([], _COMMITS)
 
-    def refresh(self) -> None:
-        """Forget the in-memory manifest so the next read sees other writers' commits."""
-        self._cached = None
+    def _commit(self, version: int, operation: str, at: dt.datetime | None = None, rows: int | None = None,
+                keys: list[str] | None = None, folder: str | None = None) -> None:
+        row = (version, at or _utcnow(), operation, rows, keys or [], folder)
+        self.spark.createDataFrame([row], _COMMITS).coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
+
+    def _written(self) -> DataFrame:
+        """Commits of all versions, with ``live`` false for those that have expired."""
+        commits = self._commits()
+        first = commits.where(F.col("operation").isin(*_ENDS)).agg(F.max("version")).first()[0] or 0
+        return commits.where(~F.col("operation").isin(*_ENDS)).withColumn("live", F.col("version") >= first)
 
     def versions(self) -> list[dict]:
-        """Live commits, oldest first (expired versions are left out)."""
-        records = self._records()
-        expired = {r["version"] for r in records if r["expired"]}
-        commits = [r for r in records if not r["expired"] and r["operation"] != "EXPIRE"]
-        return sorted((r for r in commits if r["version"] not in expired),
-                      key=lambda r: r["version"])
-
-    def _all_commits(self) -> list[dict]:
-        return sorted((r for r in self._records() if not r["expired"]), key=lambda r: r["version"])
-
-    def _append_records(self, records: list[dict]) -> None:
-        current = self._records()
-        df = self.spark.createDataFrame(records, _MANIFEST_SCHEMA)
-        df.coalesce(1).write.mode("append").json(self._manifest_path())
-        self._cached = current + [dict(r) for r in records]
-
-    # ------------------------------------------------------------------ write
+        """Commits of the versions that can be read, oldest first."""
+        return [r.asDict() for r in self._written().where("live").orderBy("version").collect()]
+
     def write(self, df: DataFrame, operation: str, primary_keys: list[str] | None = None,
-              committed_at: dt.datetime | None = None) -> int:
-        """Write ``df`` as the next version; returns its number."""
-        commits = self._all_commits()
-        version = (max(r["version"] for r in commits) + 1) if commits else 0
-        folder = f"{self.path}/version={version}"
-        df.write.mode("errorifexists").parquet(folder)
-        rows = self.spark.read.schema(df.schema).parquet(folder).count()
-        self._append_records([{
-            "version": version, "committed_at": committed_at or _utcnow(), "operation": operation,
-            "rows": int(rows), "schema": df.schema.json(),
-            "primary_keys": list(primary_keys or []), "expired": False,
-        }])
+              committed_at: dt.datetime | None = None, check: Callable[[DataFrame], None] | None = None) -> int:
+        """Write ``df`` as the next version; returns its number.
+
+        ``check`` gets the written rows and may raise an error, which leaves the
+        table as it was.
+        """
+        last = self._written().agg(F.max("version")).first()[0]
+        version = 0 if last is None else last + 1
+        folder = f"version={version}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
+        stored = self.spark.read.schema(df.schema).parquet(f"{self.path}/{folder}")
+        if check:
+            check(stored)
+        self._commit(version, operation, committed_at, stored.count(), primary_keys, folder)
         return version
 
-    # ------------------------------------------------------------------ read
     def resolve(self, version: int | None = None, timestamp: dt.datetime | None = None) -> dict:
-        live = self.versions()
-        every = {r["version"] for r in self._all_commits()}
+        """The commit of a version, of the newest one at a time, or of the newest of all."""
+        found, wanted = self._written(), "any version"
         if version is not None:
-            match = [r for r in live if r["version"] == version]
-            if not match:
-                state = "has expired" if version in every else "does not exist"
-                raise VersionError(f"version {version} {state}")
-            return match[0]
-        if timestamp is not None:
-            allc = self._all_commits()
-            eligible = [r for r in allc if r["committed_at"] <= timestamp]
-            if not eligible:
-                raise VersionError(f"no version was committed at or before {timestamp}")
-            chosen = eligible[-1]
-            if chosen["version"] not in {r["version"] for r in live}:
-                raise VersionError(f"version {chosen['version']} has expired")
-            return chosen
-        if not live:
-            raise VersionError("the table has no versions")
-        return live[-1]
+            found, wanted = found.where(F.col("version") == version), f"version {version}"
+        elif timestamp is not None:
+            found, wanted = found.where(F.col("committed_at") <= F.lit(timestamp).cast("timestamp_ntz")), f"a version at {timestamp}"
+        newest = found.orderBy(F.desc("version")).first()
+        if newest is None:
+            raise VersionError(f"the table does not have {wanted}")
+        if not newest["live"]:
+            raise VersionError(f"version {newest['version']} has expired")
+        return newest.asDict()
 
     def read(self, version: int | None = None, timestamp: dt.datetime | None = None) -> DataFrame:
-        rec = self.resolve(version, timestamp)
-        schema = StructType.fromJson(json.loads(rec["schema"]))
-        return self.spark.read.schema(schema).parquet(f"{self.path}/version={rec['version']}")
+        return self.spark.read.parquet(f"{self.path}/{self.resolve(version, timestamp)['folder']}")
 
     def schema_of(self, version: int) -> StructType:
-        return StructType.fromJson(json.loads(self.resolve(version)["schema"]))
+        return self.read(version).schema
 
     def primary_keys(self, version: int | None = None) -> list[str]:
-        return list(self.resolve(version)["primary_keys"] or [])
+        return list(self.resolve(version)["primary_keys"])
 
     def describe(self, version: int | None = None) -> DataFrame:
         """Columns, types and key membership of a version (default: latest)."""
-        rec = self.resolve(version)
-        keys = set(rec["primary_keys"] or [])
-        schema = StructType.fromJson(json.loads(rec["schema"]))
-        rows = [(i + 1, f.name, f.dataType.simpleString(), f.name in keys)
-                for i, f in enumerate(schema.fields)]
+        keys = set(self.primary_keys(version))
+        rows = [(i, f.name, f.dataType.simpleString(), f.name in keys)
+                for i, f in enumerate(self.read(version).schema.fields, 1)]
         return self.spark.createDataFrame(
             rows, "position int, column_name string, data_type string, is_key boolean")
 
+    def history(self) -> DataFrame:
+        return self._written().where("live").select("version", "operation", "rows", "committed_at")
+
     def drop(self) -> list[int]:
-        """Drop the table: every live version is tombstoned and can no longer be read."""
+        """Drop the table: none of its versions can be read any more."""
         live = [r["version"] for r in self.versions()]
         if live:
-            self._append_records([{
-                "version": v, "committed_at": _utcnow(), "operation": "DROP", "rows": None,
-                "schema": None, "primary_keys": [], "expired": True} for v in live])
+            self._commit(live[-1] + 1, "DROP")
         return live
 
-    # ------------------------------------------------------------------ history and expiry
-    def history(self) -> DataFrame:
-        rows = [(r["version"], r["operation"], r["rows"], r["committed_at"]) for r in self.versions()]
-        return self.spark.createDataFrame(
-            rows, "version BIGINT, operation STRING, rows BIGINT, committed_at TIMESTAMP_NTZ")
-
     def expire(self, retention_hours: float, enforce_guard: bool = True,
                now: dt.datetime | None = None) -> list[int]:
         """Expire versions committed more than ``retention_hours`` ago, always keeping the latest.
@@ -166,14 +129,9 @@ class VersionedTable:
         if enforce_guard and retention_hours < RETENTION_GUARD_HOURS:
             raise ValueError(f"retention of {retention_hours} hours is under the "
                              f"{RETENTION_GUARD_HOURS}-hour guard; switch the guard off to allow it")
-        live = self.versions()
-        if not live:
-            return []
         cutoff = (now or _utcnow()) - dt.timedelta(hours=retention_hours)
-        latest = live[-1]["version"]
-        doomed = [r["version"] for r in live if r["committed_at"] < cutoff and r["version"] != latest]
-        if doomed:
-            self._append_records([{
-                "version": v, "committed_at": _utcnow(), "operation": "EXPIRE", "rows": None,
-                "schema": None, "primary_keys": [], "expired": True} for v in doomed])
-        return doomed
+        live = self.versions()
+        old = [r["version"] for r in live[:-1] if r["committed_at"] < cutoff]
+        if old:
+            self._commit(old[-1] + 1, "EXPIRE")
+        return old

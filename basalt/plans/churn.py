@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from basalt.operators import cleaning as C
 from basalt.operators import feature_store as FS
@@ -291,6 +291,40 @@ def churn_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return FS.training_set(labels, merged_features(spark, data_dir), KEY, exclude=[KEY])
 
 
+def feed_states(feed: DataFrame) -> DataFrame:
+    """One feed row per subscriber and time: the last one ingested, then the largest."""
+    values = ["op", *FEED_VALUES]
+    return (feed.groupBy(KEY, "updated_at").agg(F.max(F.struct("ingested_at", *values)).alias("_row"))
+            .select(KEY, "updated_at", *[f"_row.{c}" for c in values]))
+
+
+def churn_training_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn labels with the feed values in force when each label was observed.
+
+    Later changes never reach a row, so the training rows hold only what was
+    known at their time.  Without values in force at that time they are NULL.
+    """
+    observed = read_table(spark, data_dir, "churn_observations").where("observed_at IS NOT NULL")
+    labels = subscribers(spark, data_dir).select(KEY, LABEL).join(observed.select(KEY, "observed_at"), KEY)
+    found = FS.asof_join(labels, feed_states(updates(spark, data_dir)), KEY, "observed_at", "updated_at",
+                         ["op", *FEED_VALUES])
+    in_force = F.col("op") != "delete"
+    return found.select(KEY, "observed_at", LABEL, F.when(in_force, F.col("updated_at")).alias("feature_updated_at"),
+                        *[F.when(in_force, F.col(c)).alias(c) for c in FEED_VALUES])
+
+
+def subscriber_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a subscriber's feed values stayed the same, to look up any past moment."""
+    in_order = Window.partitionBy(KEY).orderBy("updated_at")
+    state = F.struct(*FEED_VALUES)
+    before, op_before = F.lag(state).over(in_order), F.lag("op").over(in_order)
+    states = feed_states(updates(spark, data_dir)).withColumns({"_before": before, "_op_before": op_before})
+    same = (F.col("_op_before") == "upsert") & state.eqNullSafe(F.col("_before"))
+    changes = states.where((F.col("op") == "delete") | ~F.coalesce(same, F.lit(False)))
+    return (changes.withColumn("valid_to", F.lead("updated_at").over(in_order)).where(F.col("op") == "upsert")
+            .select(KEY, F.col("updated_at").alias("valid_from"), "valid_to", *FEED_VALUES))
+
+
 def churn_snapshot_read(spark: SparkSession, data_dir: str, version: int | None = None,
                         timestamp: dt.datetime | None = None) -> DataFrame:
     """The feature table as of a version or a time (default: latest)."""
@@ -668,3 +702,36 @@ UNION ALL SELECT 'fp', CAST(fp AS DOUBLE) FROM m
 UNION ALL SELECT 'tn', CAST(tn AS DOUBLE) FROM m
 UNION ALL SELECT 'fn', CAST(fn AS DOUBLE) FROM m
 """
+
+_FEED_STATES_SQL = """
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customerID, updated_at ORDER BY ingested_at DESC, op DESC NULLS LAST,
+    tenure DESC NULLS LAST, MonthlyCharges DESC NULLS LAST, Contract DESC NULLS LAST, support_calls DESC NULLS LAST) AS k
+  FROM subscriber_updates) WHERE k = 1
+"""
+
+CHURN_TRAINING_ASOF_SQL = f"""
+WITH f AS ({_FEED_STATES_SQL}),
+l AS (SELECT s.customerID, o.observed_at, s.Churn FROM subscribers s JOIN churn_observations o
+        ON o.customerID = s.customerID WHERE o.observed_at IS NOT NULL),
+p AS (SELECT l.*, f.updated_at, f.op, f.tenure, f.MonthlyCharges, f.Contract, f.support_calls,
+             row_number() OVER (PARTITION BY l.customerID ORDER BY f.updated_at DESC NULLS LAST) AS r
+      FROM l LEFT JOIN f ON f.customerID = l.customerID AND f.updated_at <= l.observed_at)
+SELECT customerID, observed_at, Churn, CASE WHEN op = 'upsert' THEN updated_at END AS feature_updated_at,
+       CASE WHEN op = 'upsert' THEN tenure END AS tenure,
+       CASE WHEN op = 'upsert' THEN MonthlyCharges END AS MonthlyCharges,
+       CASE WHEN op = 'upsert' THEN Contract END AS Contract,
+       CASE WHEN op = 'upsert' THEN support_calls END AS support_calls
+FROM p WHERE r = 1
+"""
+
+SUBSCRIBER_HISTORY_SQL = f"""
+WITH f AS (SELECT customerID, updated_at, op, tenure, MonthlyCharges, Contract, support_calls,
+                  concat_ws('|', op, coalesce(CAST(tenure AS VARCHAR), '-'), coalesce(CAST(MonthlyCharges AS VARCHAR), '-'),
+                            coalesce('=' || Contract, '-'), coalesce(CAST(support_calls AS VARCHAR), '-')) AS state
+           FROM ({_FEED_STATES_SQL})),
+c AS (SELECT * FROM (SELECT *, lag(state) OVER (PARTITION BY customerID ORDER BY updated_at) AS before FROM f)
+      WHERE op = 'delete' OR before IS NULL OR before <> state),
+e AS (SELECT *, lead(updated_at) OVER (PARTITION BY customerID ORDER BY updated_at) AS valid_to FROM c)
+SELECT customerID, updated_at AS valid_from, valid_to, tenure, MonthlyCharges, Contract, support_calls
+FROM e WHERE op = 'upsert'
+"""

@@ -85,6 +85,36 @@ def customer_recommendations(spark: SparkSession, data_dir: str, top: int = 5, m
                     "best.because_of"))
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the customers who first bought in a month, how many bought again in each later month."""
+    month = (F.year(DAY) * 12 + F.month(DAY) - 1).alias("month")
+    # at most one row per customer and month from here on
+    active = read_table(spark, data_dir, "purchases").select(CUSTOMER, month).distinct()
+    first = F.min("month").over(Window.partitionBy(CUSTOMER))
+    counts = (active.withColumn("cohort", first).groupBy("cohort", (F.col("month") - F.col("cohort")).alias("months_since"))
+              .agg(F.count("*").alias("customers")))
+    checkpoint_dir(spark)
+    counts = counts.checkpoint()
+    latest = counts.agg(F.max(F.col("cohort") + F.col("months_since"))).first()[0]
+    cohorts = counts.where("months_since = 0").select("cohort", F.col("customers").alias("cohort_size"))
+    every = cohorts.withColumn("months_since", F.explode(F.sequence(F.lit(0), F.lit(latest) - F.col("cohort"))))
+    customers = F.coalesce("customers", F.lit(0))
+    return every.join(counts, ["cohort", "months_since"], "left").select(
+        F.format_string("%04d-%02d", F.floor(F.col("cohort") / 12), F.col("cohort") % 12 + 1).alias("cohort"),
+        "months_since", "cohort_size", customers.alias("customers"), (customers / F.col("cohort_size")).alias("retention"))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT fk_cliente, year(fk_fecha_servicio) * 12 + month(fk_fecha_servicio) - 1 AS m FROM purchases),
+f AS (SELECT fk_cliente, min(m) AS c FROM a GROUP BY 1),
+s AS (SELECT c, count(*) AS n FROM f GROUP BY 1),
+g AS (SELECT s.c, s.n, k.i FROM s, (SELECT unnest(range(0, 2000)) AS i) k WHERE s.c + k.i <= (SELECT max(m) FROM a)),
+r AS (SELECT f.c, a.m - f.c AS i, count(*) AS n FROM a JOIN f ON f.fk_cliente = a.fk_cliente GROUP BY 1, 2)
+SELECT printf('%04d-%02d', g.c // 12, g.c % 12 + 1) AS cohort, CAST(g.i AS INTEGER) AS months_since, g.n AS cohort_size,
+       coalesce(r.n, 0) AS customers, coalesce(r.n, 0) / g.n AS retention
+FROM g LEFT JOIN r ON r.c = g.c AND r.i = g.i
+"""
+
 CUSTOMER_RECOMMENDATIONS_SQL = """
 WITH b AS (SELECT DISTINCT fk_cliente, fk_producto AS item FROM purchases WHERE fk_producto IS NOT NULL),
 n AS (SELECT CAST(count(DISTINCT fk_cliente) AS DOUBLE) AS n FROM b),

@@ -19,6 +19,7 @@ from basalt.operators import profiling as P
 from basalt.operators.cleaning import missing_flags, parse_currency
 from basalt.operators.metrics import regression_metrics
 from basalt.operators.ranks import exact_quantiles
+from basalt.operators.snapshots import VersionedTable
 from basalt.session import new_work_dir
 from basalt.sources.sinks import write_parquet
 from basalt.sources.tables import read_table
@@ -68,10 +69,13 @@ def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listings_cleanse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean the raw export and write it as Parquet for the model jobs (replacing earlier output)."""
-    path = out_dir or new_work_dir(spark, "listings_clean")
-    write_parquet(clean_listings(spark, data_dir), path, mode="overwrite")
-    return spark.read.parquet(path)
+    """Clean the raw export and write it as Parquet for the model jobs.
+
+    With a given ``out_dir`` the new table takes the place of the one written before.
+    """
+    table = VersionedTable(spark, out_dir or new_work_dir(spark, "listings_clean"))
+    table.write(clean_listings(spark, data_dir), "REPLACE")
+    return table.read()
 
 
 # --------------------------------------------------------------------------- profiling

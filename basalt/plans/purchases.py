@@ -10,6 +10,8 @@ fleet customer with a large share; every job below reads all lines.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from basalt.operators import baskets as B
@@ -146,8 +148,6 @@ def purchases_catalog_daily(spark: SparkSession, data_dir: str,
     INSERT OVERWRITE (idempotent), and table and column statistics are
     collected for the optimizer.
     """
-    import uuid
-
     from basalt.sources import catalog as K
 
     root = out_dir or new_work_dir(spark, "purchases_catalog")
@@ -223,10 +223,11 @@ def purchases_validated_load(spark: SparkSession, data_dir: str,
     """Load every distinct line once; lines without a known product go to quarantine.
 
     Writes ``accepted`` (a folder per service month), ``quarantine`` and
-    ``counts`` (lines per status) below ``out_dir``, which must not hold them yet.
+    ``counts`` (lines per status) to a folder of its own below ``out_dir``, so
+    that running again gives the same tables and doubles nothing.
     """
     checkpoint_dir(spark)
-    root = out_dir or new_work_dir(spark, "purchases_load")
+    root = f"{out_dir}/load-{uuid.uuid4().hex[:12]}" if out_dir else new_work_dir(spark, "purchases_load")
     lines = _purchases(spark, data_dir)
     known = _products(spark, data_dir).select(F.col("pk_producto").alias(PRODUCT)).distinct()
     status = (F.when(F.col(PRODUCT).isNull(), "missing_product")

@@ -16,7 +16,8 @@ import duckdb
 import numpy as np
 
 TABLES = ["purchases", "products", "listings", "subscribers", "subscriber_updates", "people",
-          "readings", "comments", "runs", "model_events", "embeddings"]
+          "readings", "comments", "runs", "model_events", "embeddings", "churn_observations", "shop_sales",
+          "shop_items"]
 
 
 def duck(data_dir: str):
