@@ -9,7 +9,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from basalt.llm.pieces import count_pieces, with_every_byte
-from basalt.llm.toxicity import INSULT, TARGET, THREAT, ToxicityModel, fit_toxicity, score_toxicity
+from basalt.llm.toxicity import (
+    INSULT, MARKS, NEGATION, NEXT_STATE, REPORT, TARGET, THREAT, ToxicityModel, fit_toxicity, score_toxicity,
+)
 from basalt.llm.training_order import permuted, read_shards, write_shards
 from basalt.llm.url_filter import judge_urls
 from basalt.llm.vector_graph import nearest_by_inner_product
@@ -129,6 +131,17 @@ def test_toxicity_on_held_out_rows(spark):
     assert max(dict(score_toxicity(docs, fit_toxicity(docs, labels.where("toxic = 0"))).collect()).values()) < 0.5
 
 
+def test_composed_grammar_equals_its_machines_in_a_row():
+    draw = random.Random(6)
+    for _ in range(500):
+        clause = draw.choices([INSULT, THREAT, TARGET, NEGATION, REPORT], k=draw.randint(0, 7))
+        state = 0
+        for word in clause:
+            state = NEXT_STATE[state, word]
+        attack = min((i for i, w in enumerate(clause) if w in (INSULT, THREAT)), default=len(clause))
+        assert MARKS[state] == sum({*clause} & {INSULT, THREAT, TARGET} | {*clause[:attack]} & {NEGATION, REPORT})
+
+
 def test_toxic_words_end_at_signs_beyond_ascii(spark):
     # invented texts with the made-up insult "ñunz"
     model = ToxicityModel(["ñunz"], -5.0, 0.0, {INSULT | TARGET: 5.0, THREAT | TARGET: 5.0, INSULT: -5.0})
