@@ -35,10 +35,11 @@ def by_row(docs: DataFrame) -> DataFrame:
     """
     checkpoint_dir(docs.sparkSession)
     path = F.col("_metadata.file_path").alias("_path")
-    # one row for each file
+    # one row for each file: no more than the list of files that Spark's driver keeps for the scan anyway
     files = docs.select(path).distinct().select(
         "_path", F.row_number().over(Window.orderBy("_path")).cast("long").alias("_file")).checkpoint()
-    placed = docs.select(F.struct("*").alias("stored"), path, F.col("_metadata.row_index").alias("_place")).join(files, "_path")
+    placed = (docs.select(F.struct("*").alias("stored"), path, F.col("_metadata.row_index").alias("_place"))
+              .join(F.broadcast(files), "_path"))
     key = F.shiftleft("_file", PLACE_BITS) + F.col("_place")
     return placed.select(key.alias("doc_id"), "stored.text", "stored.source", "stored")
 
