@@ -79,3 +79,31 @@ def device_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     models = spark.read.parquet(f"{root}/models")
     scored = G.predict_linear(readings, models, "device_id", FEATURES)
     return scored.select("record_id", "device_id", "label", "prediction")
+
+
+def device_model_monitor(spark: SparkSession, data_dir: str, cutoff: str = "2024-01-01 00:00:00") -> DataFrame:
+    """Monthly error of each device's model on readings from ``cutoff`` on, beside its training error.
+
+    The models learn from earlier readings only, so a rising error shows which
+    devices have changed and need a new one.
+    """
+    readings = _readings(spark, data_dir)
+    past = F.col("ts") < F.lit(cutoff).cast(readings.schema["ts"].dataType)
+    return monitor_models(readings.where(past), readings.where(~past), new_work_dir(spark, "device_monitor"))
+
+
+def monitor_models(past: DataFrame, later: DataFrame, root: str) -> DataFrame:
+    """Fit one model per device on ``past`` and measure it per month of ``later``.
+
+    Readings without all features are left out, and devices without a model too.
+    """
+    spark = past.sparkSession
+    path = f"{root}/models"
+    G.fit_linear_per_group(past, "device_id", FEATURES, "label").write.mode("errorifexists").parquet(path)
+    models = spark.read.parquet(path)
+    trained = G.training_error(past, models, "device_id", FEATURES, "label").withColumnRenamed("mse", "train_mse")
+    scored = G.predict_linear(later.where(G.usable(FEATURES)), models, "device_id", FEATURES)
+    months = scored.where(F.col("prediction").isNotNull()).groupBy(
+        "device_id", F.date_format("ts", "yyyy-MM").alias("month")).agg(
+        F.count("*").alias("n_scored"), F.avg((F.col("label") - F.col("prediction")) ** 2).alias("mse"))
+    return months.join(trained, "device_id").select("device_id", "month", "n_scored", "mse", "train_mse")

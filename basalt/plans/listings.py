@@ -18,6 +18,7 @@ from basalt.functions.stats import lower_quantile
 from basalt.operators import profiling as P
 from basalt.operators.cleaning import missing_flags, parse_currency
 from basalt.operators.metrics import regression_metrics
+from basalt.operators.near_places import nearest_places
 from basalt.operators.ranks import exact_quantiles
 from basalt.operators.snapshots import VersionedTable
 from basalt.session import new_work_dir
@@ -188,6 +189,26 @@ def listings_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def listings_comparables(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Each listing's price beside the median of its ``k`` nearest comparable listings."""
+    return comparables(clean_listings(spark, data_dir), k)
+
+
+def comparables(listings: DataFrame, k: int = 10) -> DataFrame:
+    """One row per listing: its comparables, how far they reach, their median price and the ratio to it.
+
+    Comparable are listings of the same room type for as many guests.  The
+    median is the lower one; a listing without comparables has none.
+    """
+    listings = listings.select("id", "price", "room_type", "accommodates", "latitude", "longitude").dropDuplicates(["id"])
+    near = nearest_places(listings, "id", ["room_type", "accommodates"], k, value="price")
+    prices = F.array_sort(F.transform("near", lambda x: x["value"]))
+    count = F.size("near")
+    median = F.get(prices, F.floor((count - 1) / 2).cast("int"))
+    return near.select("id", "price", count.alias("comparables"), F.get("near", count - 1)["km"].alias("radius_km"),
+                       median.alias("median_price"), (F.col("price") / median).alias("price_ratio"))
+
+
 def market_by_neighbourhood(report: DataFrame) -> PandasOnSparkFrame:
     """The market report as a pandas-style frame whose rows are labelled by neighbourhood.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from basalt.operators import experiments as X
+from basalt.operators.hierarchy import top_ancestors
 from basalt.session import new_work_dir
 from basalt.sources.sinks import write_format
 from basalt.sources.tables import read_format, read_table
@@ -71,15 +72,20 @@ def first_of_key(entries: str, key: str) -> Column:
     return F.get(F.filter(entries, lambda x: x["key"] == key), 0)["value"]
 
 
+def first_values(entries: str) -> Column:
+    """A list of keys and values as a map: the first entry of each key counts, NULL keys are left out."""
+    keys = F.transform(entries, lambda x: x["key"])
+    return F.map_from_entries(
+        F.filter(entries, lambda x, i: x["key"].isNotNull() & (F.array_position(keys, x["key"]) == i + 1)))
+
+
 def device_routes(log: DataFrame) -> DataFrame:
     """The newest finished run of each device with its model and metrics, for routing requests.
 
     Runs name their device in the tag ``device``.  Of runs that ended together,
     the one that started later counts, then the greater run_id.
     """
-    keys = F.transform("metrics", lambda x: x["key"])
-    firsts = F.filter("metrics", lambda x, i: x["key"].isNotNull() & (F.array_position(keys, x["key"]) == i + 1))
-    metrics = F.coalesce(F.map_from_entries(firsts), F.create_map().cast("map<string,double>"))
+    metrics = F.coalesce(first_values("metrics"), F.create_map().cast("map<string,double>"))
     finished = log.select(
         first_of_key("tags", "device").alias("device"), "run_id", "experiment_id", "start_time", "end_time",
         first_of_key("params", "model").alias("model"), metrics.alias("metrics")).where(
@@ -90,6 +96,29 @@ def device_routes(log: DataFrame) -> DataFrame:
     return newest.select("device", "run.*")
 
 
+def tuning_campaign_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each top run, the runs started under it at any depth and the best settings they found."""
+    return campaigns(_runs(spark, data_dir))
+
+
+def campaigns(runs: DataFrame) -> DataFrame:
+    """One row per run without a parent: size, depth, failures and best finished run of its tree.
+
+    A parent that is no run counts as none.  Where parents form a loop, its
+    smallest run_id stands for the top.  The best run has the lowest RMSE.
+    """
+    tops = top_ancestors(runs.select(F.col("run_id").alias("node"), F.col("parent_run_id").alias("parent")))
+    rmse = first_of_key("metrics", "rmse")
+    ranked = F.when((F.col("status") == "FINISHED") & rmse.isNotNull() & ~F.isnan(rmse), F.struct(rmse, "run_id"))
+    found = F.struct("run_id", rmse.alias("rmse"), first_values("params").alias("params"))
+    trees = (runs.join(tops.withColumnRenamed("node", "run_id"), "run_id").groupBy(F.col("top").alias("top_run_id"))
+             .agg(F.max(F.when(F.col("run_id") == F.col("top"), F.col("experiment_id"))).alias("experiment_id"),
+                  F.count("*").alias("runs"), F.max("depth").cast("int").alias("depth"),
+                  F.count_if(F.col("status") == "FAILED").alias("failed"), F.min_by(found, ranked).alias("best")))
+    return trees.select("top_run_id", "experiment_id", "runs", "depth", "failed", F.col("best.run_id").alias("best_run_id"),
+                        F.col("best.rmse").alias("best_rmse"), F.col("best.params").alias("best_params"))
+
+
 # --------------------------------------------------------------------------- equivalent SQL
 # Plain-SQL statements of the same results (DuckDB dialect), used by the tests.
 
