@@ -30,7 +30,7 @@ def benchmark_words(text: Column | str) -> Column:
     return F.regexp_extract_all(lowered, F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]++"), F.lit(0))
 
 
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once, however often ``use`` and its lambdas refer to it."""
     return F.transform(F.array(value), use)[0]
 
@@ -48,7 +48,7 @@ def _groups(words: Column, length: int) -> Column:
 
 def _prints(words: Column, short: list[int]) -> Column:
     """The least hash of each window, and all hashes for the lengths of items below ten words."""
-    least = _with(_groups(words, GROUP), lambda hashes: F.array_distinct(_each_run(
+    least = with_value(_groups(words, GROUP), lambda hashes: F.array_distinct(_each_run(
         words, WINDOW, lambda i: F.array_min(F.slice(hashes, i, WINDOW - GROUP + 1)), "array<bigint>")))
     return F.concat(least, *[_groups(words, n) for n in short])
 
@@ -91,13 +91,13 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     prints, windows = spark.read.parquet(f"{folder}/prints"), spark.read.parquet(f"{folder}/windows")
 
     texts = documents.select("doc_id", "text")
-    scanned = texts.select("doc_id", _with(benchmark_words(F.coalesce("text", F.lit(""))), lambda words: F.struct(
+    scanned = texts.select("doc_id", with_value(benchmark_words(F.coalesce("text", F.lit(""))), lambda words: F.struct(
         F.size(words).alias("n_words"), _prints(words, short).alias("prints"))).alias("scan"))
     shared = (scanned.select("doc_id", "scan.n_words", F.explode_outer("scan.prints").alias("print"))
               .join(prints.withColumn("shared", F.lit(True)), "print", "left").groupBy("doc_id")
               .agg(F.max("n_words").cast("long").alias("n_words"), F.max("shared").alias("shared")).checkpoint())
 
-    runs = _with(benchmark_words("text"), lambda words: _windows(words, [*short, WINDOW]))
+    runs = with_value(benchmark_words("text"), lambda words: _windows(words, [*short, WINDOW]))
     suspects = texts.join(shared.where("shared").select("doc_id"), "doc_id")
     hits = (suspects.select("doc_id", F.explode(runs).alias("w")).select("doc_id", "w.*")
             .join(windows, "run").groupBy("doc_id")

@@ -1,9 +1,9 @@
 """Personal data in texts: fixed patterns, and identifiers learned from context.
 
 Addresses, card and phone numbers of a known form are found by pattern and
-checked.  They are the seeds of a graph between identifiers and the words in
-front of them: a word that stands almost only before known identifiers is a
-trusted pattern, and what else it introduces is taken as an identifier too.
+checked.  They are the seeds of a graph between identifiers and the patterns of
+words around them: a pattern that holds almost only known identifiers is
+trusted, and what else stands in it is taken as an identifier too.
 Scores pass back and forth over the graph a few times.  Everything runs as
 built-in Spark functions.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from basalt.llm.decontamination import with_value
 from basalt.session import checkpoint_dir
 
 KINDS = ("email", "ip", "card", "phone")
@@ -26,6 +27,8 @@ PATTERNS = {
 TOKEN = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
 #: Groups of digits, also in brackets, joined by spaces, dots, hyphens or brackets.
 NUMBER_GROUPS = r"(?<![^\x20\x09-\x0D])\(?[0-9]++(?:[\x20().-]{1,3}+[0-9]++)++"
+#: Characters on either side in which the words around a match are sought.
+REACH = 60
 _BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
 
@@ -37,52 +40,68 @@ def _valid(kind: Column, match: Column) -> Column:
             .when(kind == "phone", count.between(9, 15)).otherwise(True))
 
 
+def _contexts(before: Column, behind: Column) -> Column:
+    """Patterns of words around a place, which is written ``_``: one or two in front, two behind, one on each side."""
+    def words(text: Column) -> Column:
+        return F.filter(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+
+    def patterns(near: Column) -> Column:
+        first, second = F.try_element_at(near["front"], F.lit(-1)), F.try_element_at(near["front"], F.lit(-2))
+        third, fourth = F.get(near["back"], 0), F.get(near["back"], 1)
+        space = F.lit(" ")
+        return F.array_compact(F.array(
+            F.concat(first, F.lit(" _")), F.concat(second, space, first, F.lit(" _")),
+            F.concat(first, F.lit(" _ "), third), F.concat(F.lit("_ "), third, space, fourth)))
+
+    return with_value(F.struct(words(F.right(before, F.lit(REACH))).alias("front"),
+                               words(F.left(behind, F.lit(REACH))).alias("back")), patterns)
+
+
 def _matches(texts: DataFrame, patterns: dict[str, str]) -> DataFrame:
-    """Matches of each pattern with their places in code points, and the word in front.
+    """Matches of each pattern with their places in code points, and the patterns of words around them.
 
     Cutting a text at its matches gives the pieces between them; running totals
-    of the lengths of both give the places.
+    of the lengths of both give the places.  All patterns are sought in one
+    pass over the texts.
     """
     def cut(kind: str, pattern: str) -> Column:
         found = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
-        zipped = F.arrays_zip(found.alias("match"), F.split("text", pattern, -1).alias("before"))
-        # the piece behind the last match has none of its own
-        pieces = F.transform(F.filter(zipped, lambda x: x["match"].isNotNull()), lambda x: F.struct(
-            F.lit(kind).alias("kind"), x["match"].alias("match"), F.length(x["before"]).alias("gap"),
-            F.lower(F.regexp_extract(F.right(x["before"], F.lit(60)), r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$", 1)).alias("word")))
-        return F.when(F.col("text").rlike(pattern), pieces)
-
-    rows = [texts.where(F.col("text").rlike("[0-9@]")).select("doc_id", "version", F.posexplode(cut(kind, pattern)))
-            for kind, pattern in patterns.items()]
-    out = rows[0]
-    for more in rows[1:]:
-        out = out.unionByName(more)
-    out = out.select("doc_id", "version", "pos", "col.*").distinct()
-    so_far = Window.partitionBy("doc_id", "version", "kind").orderBy("pos")
+        return F.when(F.col("text").rlike(pattern), with_value(
+            F.split("text", pattern, -1), lambda pieces: F.transform(found, lambda match, i: F.struct(
+                F.lit(kind).alias("kind"), i.alias("pos"), match.alias("match"), F.length(F.get(pieces, i)).alias("gap"),
+                _contexts(F.get(pieces, i), F.get(pieces, i + 1)).alias("contexts")))))
+
+    cuts = F.array_compact(F.array(*[cut(kind, pattern) for kind, pattern in patterns.items()]))
+    out = texts.where(F.col("text").rlike("[0-9@]")).select("owner", "version", F.explode(F.flatten(cuts)).alias("m"))
+    out = out.select("owner", "version", "m.*").dropDuplicates(["owner", "version", "kind", "pos"])
+    so_far = Window.partitionBy("owner", "version", "kind").orderBy("pos")
     end = F.sum(F.col("gap") + F.length("match")).over(so_far)
-    return out.select("doc_id", "version", "kind", "match", "word", (end - F.length("match")).alias("start"),
+    return out.select("owner", "version", "kind", "match", "contexts", (end - F.length("match")).alias("start"),
                       end.alias("end"))
 
 
 def learned_identifiers(seeds: DataFrame, tokens: DataFrame, *, rounds: int = 3, least_seeds: int = 20,
                         trust: float = 0.9) -> DataFrame:
-    """Identifiers among ``tokens`` that trusted words introduce: match, kind.
+    """Identifiers among ``tokens`` that trusted patterns surround: match, kind.
 
-    Both tables have kind, match and word; the kind of a token is NULL.  A word
-    is trusted by the mean score of the identifiers behind it, if it introduces
-    at least ``least_seeds`` different seeds; an identifier scores as its most
-    trusted word.  Seeds keep the score 1.
+    Both tables have kind, match and contexts, the patterns of words around the
+    match; the kind of a token counts for nothing.  A pattern is trusted by the
+    mean score of the identifiers in it, if it holds at least ``least_seeds``
+    different seeds; an identifier scores as its most trusted pattern.  Seeds
+    keep the score 1.
     """
-    known = seeds.select("word", "match", "kind", F.lit(1.0).alias("seed")).distinct()
-    others = tokens.select("word", "match", F.lit(None).cast("string").alias("kind"), F.lit(0.0).alias("seed")).distinct()
-    edges = known.unionByName(others).where("word <> ''").checkpoint()
+    context = F.explode("contexts").alias("context")
+    known = seeds.select(context, "match", "kind", F.lit(1.0).alias("seed")).distinct()
+    others = tokens.select(context, "match", F.lit(None).cast("string").alias("kind"), F.lit(0.0).alias("seed")).distinct()
+    edges = known.unionByName(others).checkpoint()
     scored = edges.select("match", F.col("seed").alias("score")).distinct()
     for _ in range(rounds):
-        words = (edges.join(scored, "match").groupBy("word")
-                 .agg(F.avg("score").alias("mean"), F.sum("seed").alias("seeds"), F.mode("kind").alias("taught"))
-                 .where(F.col("seeds") >= least_seeds))
-        reached = edges.join(words, "word").groupBy("match").agg(
-            F.greatest(F.max("seed"), F.max("mean")).alias("score"), F.max_by("taught", "mean").alias("taught"))
+        trusted = (edges.join(scored, "match").groupBy("context")
+                   .agg(F.avg("score").alias("mean"), F.sum("seed").alias("seeds"),
+                        F.mode("kind", deterministic=True).alias("taught"))
+                   .where(F.col("seeds") >= least_seeds))
+        reached = edges.join(trusted, "context").groupBy("match").agg(
+            F.greatest(F.max("seed"), F.max("mean")).alias("score"), F.max_by("taught", F.struct("mean", "taught")).alias("taught"))
         kept = edges.groupBy("match").agg(F.max("seed").alias("seed"))
         scores = kept.join(reached, "match", "left").select(
             "match", F.coalesce("score", "seed").alias("score"), "seed", "taught").checkpoint()
@@ -104,22 +123,24 @@ def _candidates(found: DataFrame) -> DataFrame:
 
 def _outside(spans: DataFrame, others: DataFrame) -> DataFrame:
     """The rows of ``spans`` that overlap none of ``others``."""
-    others = others.select(F.col("doc_id").alias("in_doc"), F.col("version").alias("in_version"),
+    others = others.select(F.col("owner").alias("in_doc"), F.col("version").alias("in_version"),
                            F.col("start").alias("from"), F.col("end").alias("to"))
-    return spans.join(others, (F.col("doc_id") == F.col("in_doc")) & (F.col("version") == F.col("in_version"))
+    return spans.join(others, (F.col("owner") == F.col("in_doc")) & (F.col("version") == F.col("in_version"))
                       & (F.col("start") < F.col("to")) & (F.col("end") > F.col("from")), "left_anti")
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """Personal data of every whole text.
 
-    Returns doc_id, n_email, n_ip, n_card, n_phone, base_sha256 (digest of the
-    spans found by fixed pattern) and spans (all spans).  Spans are written
-    ``kind:start:end`` in code points, ordered by start and kind.  NULL and
-    empty texts have none.  Repeated rows give repeated results.
+    Returns doc_id, n_email, n_ip, n_card, n_phone, base_sha256 (numbers and
+    digest of the spans found by fixed pattern), spans (all spans) and n_learned
+    (those learned from context).  Spans are written ``kind:start:end`` in code
+    points, ordered by start and kind.  NULL and empty texts have none.  Every
+    row gives one result, also if its doc_id is NULL or repeated.
     """
     checkpoint_dir(documents.sparkSession)
-    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("version"))
+    # spans depend on the text alone, so rows without an id may share one
+    texts = documents.select("doc_id", F.coalesce("doc_id", F.lit(0)).alias("owner"), "text", F.xxhash64("text").alias("version"))
     found = _matches(texts, {**PATTERNS, "token": TOKEN, "groups": NUMBER_GROUPS}).checkpoint()
     base = found.where(F.col("kind").isin(*KINDS)).where(_valid(F.col("kind"), F.col("match")))
     free = _outside(_candidates(found), base).checkpoint()
@@ -135,11 +156,14 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     def joined(entries: Column) -> Column:
         return F.array_join(F.transform(entries, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    per_text = spans.groupBy("doc_id", "version").agg(
+    numbers = [f"n_{kind}" for kind in KINDS] + ["n_learned"]
+    per_text = spans.groupBy("owner", "version").agg(
         F.array_sort(F.collect_list(entry)).alias("all"),
-        *[F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in KINDS])
-    per_text = per_text.select("doc_id", "version", *[f"n_{kind}" for kind in KINDS],
+        *[F.count_if(F.col("base") & (F.col("kind") == kind)).alias(f"n_{kind}") for kind in KINDS],
+        F.count_if(~F.col("base")).alias("n_learned"))
+    per_text = per_text.select("owner", "version", *numbers,
                                joined(F.filter("all", lambda s: s["base"])).alias("base"), joined(F.col("all")).alias("spans"))
-    return texts.drop("text").join(per_text, ["doc_id", "version"], "left").select(
-        "doc_id", *[F.coalesce(f"n_{kind}", F.lit(0)).cast("long").alias(f"n_{kind}") for kind in KINDS],
-        F.sha2(F.coalesce("base", F.lit("")), 256).alias("base_sha256"), F.coalesce("spans", F.lit("")).alias("spans"))
+    return texts.drop("text").join(per_text, ["owner", "version"], "left").select(
+        "doc_id", *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in numbers[:-1]],
+        F.sha2(F.coalesce("base", F.lit("")), 256).alias("base_sha256"), F.coalesce("spans", F.lit("")).alias("spans"),
+        F.coalesce("n_learned", F.lit(0)).cast("long").alias("n_learned"))

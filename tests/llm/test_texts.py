@@ -14,7 +14,7 @@ from basalt.llm.components import connected_components
 from basalt.llm.decontamination import find_contamination
 from basalt.llm.mixing import mixed_documents, schedule
 from basalt.llm.near_duplicates import _parity, near_duplicates
-from basalt.llm.personal_data import find_personal_data
+from basalt.llm.personal_data import find_personal_data, learned_identifiers
 from basalt.llm.repeats import maximal_repeats, remove_repeats
 
 WORDS = "ab cde fg Hij klm nö pq rst uvw xyz one two six ten ñu".split()
@@ -187,6 +187,39 @@ def test_trusted_words_introduce_numbers_in_groups(spark):
     assert {text: found[100 + i]["spans"] for i, text in enumerate(odd)} == odd
 
 
+def test_learned_identifiers_match_plain_scoring(spark):
+    # invented identifiers in random contexts, some of which hold seeds only
+    draw = random.Random(4)
+    seeds = [(f"s{i}", draw.choice(["card", "phone"]), draw.choices(["a _", "b _", "_ c", "a _ c"], k=2)) for i in range(80)]
+    tokens = [(f"t{i}", None, draw.choices(["a _", "b _", "_ c", "x _", "_ y z"], [1, 1, 1, 9, 9], k=draw.randint(0, 3))) for i in range(60)]
+    edges = {(context, match, kind) for match, kind, contexts in seeds + tokens for context in contexts}
+    score = {match: float(kind is not None) for _, match, kind in edges}
+    for _ in range(3):
+        trusted = {}
+        for context in {edge[0] for edge in edges}:
+            inside = [(match, kind) for c, match, kind in edges if c == context]
+            if sum(kind is not None for _, kind in inside) >= 20:
+                trusted[context] = sum(score[match] for match, _ in inside) / len(inside)
+        score = {match: 1.0 if match[0] == "s" else max([trusted[c] for c, m, _ in edges if m == match and c in trusted], default=0.0)
+                 for match in score}
+    columns = "match string, kind string, contexts array<string>"
+    found = learned_identifiers(spark.createDataFrame(seeds, columns), spark.createDataFrame(tokens, columns), trust=0.85)
+    expected = {match for match, value in score.items() if match[0] == "t" and value >= 0.85}
+    assert expected and {row["match"] for row in found.collect()} == expected
+
+
+def test_words_on_both_sides_introduce_identifiers(spark):
+    # invented numbers: neither "no" nor "now" is trusted alone, both together are, as are two words in front
+    rows = [f"no +1 555 010 {1000 + i} now" for i in range(40)] + [f"call at +1 555 020 {1000 + i}" for i in range(40)]
+    rows += [f"no {7000000 + i} then" for i in range(40)] + [f"look at {8000000 + i}" for i in range(40)]
+    odd = ["no 5550109 now", "call at 5550108", "no 5550107", "at 5550106 now"]
+    documents = spark.createDataFrame([(None if text in odd else i, text) for i, text in enumerate(rows + odd + odd[:1])],
+                                      "doc_id long, text string")
+    found = find_personal_data(documents).where("doc_id IS NULL OR n_learned > 0").collect()
+    assert sorted((row["n_phone"], row["n_learned"], row["spans"]) for row in found) == [
+        (0, 0, ""), (0, 0, ""), (0, 1, "phone:3:10"), (0, 1, "phone:3:10"), (0, 1, "phone:8:15")]
+
+
 def test_mix_meets_targets_and_repeats(spark):
     documents = table(spark, texts(8, 400))
     first, again = by_id(schedule(documents)), by_id(schedule(documents.repartition(7)))
