@@ -78,6 +78,14 @@ def test_nearest_places_equal_brute_force_in_crowds_and_deserts(spark):
         assert [d for _, d in found[key]] == pytest.approx([d for d, _ in others], abs=1e-5)
 
 
+def test_nearest_places_are_never_broadcast(spark):
+    rows = [(i, "a", 41 + i * 0.001, 2.0, 1.0) for i in range(20)]
+    table = spark.createDataFrame(rows, "id long, kind string, latitude double, longitude double, price double")
+    near = nearest_places(table, "id", ["kind"], 5, value="price")
+    near.collect()
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_comparables_of_every_listing(spark, data_root, folder):
     path = os.path.join(data_root, folder)
