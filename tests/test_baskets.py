@@ -137,6 +137,18 @@ def test_levels_of_any_size_match_brute_force(spark, monkeypatch):
     assert B.frequent_itemsets_bounded(baskets.limit(0), 0.2, key="c", max_items=None)[0].count() == 0
 
 
+def test_levels_leave_no_shuffle_files(spark):
+    def files():
+        stored = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString(" ")
+        return {f for f in stored.split() if "shuffle_" in f}
+
+    before = files()
+    baskets = spark.createDataFrame([(c, [1, 2, 3, 4]) for c in range(10)], "c bigint, items array<bigint>")
+    sets, _ = B.frequent_itemsets_bounded(baskets, 0.5, key="c", max_items=None)
+    left = files() - before
+    assert sets.count() == 15 and not left
+
+
 def test_bundles_are_the_sets_that_enough_customers_own(spark, sf0001):
     from basalt.plans.customers import product_bundles
     from basalt.sources.tables import read_table
