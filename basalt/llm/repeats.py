@@ -4,9 +4,10 @@ All strings of 100 bytes are divided by an anchor: the group of bytes inside
 them with the least digest.  Equal strings have equal anchors, so each anchor's
 bucket can be searched on its own, and consecutive strings with one anchor
 travel as one run.  Runs that are equal as a whole need no text: all but the
-first are repeats.  Only where runs of one anchor differ are their texts
-fetched, and an enhanced suffix array of the bucket is scanned with a stack for
-its common-prefix intervals.
+first are repeats.  Different runs of one anchor can share a string only if
+the bytes before or behind the anchor are equal as well.  Only the texts of such
+runs are fetched, and an enhanced suffix array of the bucket is scanned with a
+stack for its common-prefix intervals.
 
 A line that stands in very many documents puts runs of all of them into one
 bucket.  Such a bucket is never gathered: its strings are counted by their
@@ -19,25 +20,32 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from basalt.llm.text import Digests, byte_slices, mix
 from basalt.operators.rowid import sequential_ids
-from basalt.session import checkpoint_dir
+from basalt.session import checkpoint_dir, shuffles_released
 
 LENGTH = 100
 ANCHOR_BYTES = 32
+#: A string has at least so many bytes before its anchor, or so many behind it.
+SIDE_BYTES = (LENGTH - ANCHOR_BYTES) // 2
 #: Text of whole buckets that is searched together, and the most that one bucket may hold.
 BUCKET_BYTES = 1 << 21
 _PLACE = np.uint64((1 << 32) - 1)
-_RUN = "anchor long, run long, doc_id long, at int, n int, also array<struct<doc_id:long,at:int>>"
+_HALF = np.uint64(32)
+_RUN = "anchor long, run long, sides long, doc_id long, at int, n int, also array<struct<doc_id:long,at:int>>"
 
 
 def _runs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Anchor, digest, start and number of strings of every run in the texts ``data[bounds[i]:bounds[i + 1]]``."""
+    """Anchor, digest, sides, start and number of strings of every run in the texts ``data[bounds[i]:bounds[i + 1]]``.
+
+    The upper half of ``sides`` is a digest of the bytes before the anchor, the
+    lower half one of those behind it; 0 where the run has too few of them.
+    """
     count = len(data) - LENGTH + 1
     if count < 1:
-        return tuple(np.zeros(0, np.int64) for _ in range(4))
+        return tuple(np.zeros(0, np.int64) for _ in range(5))
     digests = Digests(data)
     grams = digests.grams(ANCHOR_BYTES)
     # the least digest of a string, and the leftmost of equal ones
@@ -56,8 +64,14 @@ def _runs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     starts = np.flatnonzero(change)
     stops = np.append(starts[1:], count)
     starts, stops = starts[inside[starts]], stops[inside[starts]]
-    anchors = grams[(least[starts] & _PLACE).astype(np.int64)]
-    return anchors.view(np.int64), mix(digests.of(starts, stops + LENGTH - 1)).view(np.int64), starts, stops - starts
+    places, ends = (least[starts] & _PLACE).astype(np.int64), stops + LENGTH - 1
+    sides = np.zeros(len(starts), np.uint64)
+    for begin, end, shift in ((places - SIDE_BYTES, places, _HALF),
+                              (places + ANCHOR_BYTES, places + ANCHOR_BYTES + SIDE_BYTES, np.uint64(0))):
+        enough = (begin >= starts) & (end <= ends)
+        sides[enough] |= np.maximum(mix(digests.of(begin[enough], end[enough])) >> _HALF, np.uint64(1)) << shift
+    return (grams[places].view(np.int64), mix(digests.of(starts, ends)).view(np.int64), sides.view(np.int64),
+            starts, stops - starts)
 
 
 def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,14 +79,14 @@ def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, parts = batch.column(0).to_numpy(), []
         for row, data, bounds in byte_slices(batch.column(1)):
-            anchor, run, at, n = _runs(data, bounds)
+            anchor, run, sides, at, n = _runs(data, bounds)
             text = np.searchsorted(bounds, at, "right") - 1
-            parts.append((anchor, run, ids[row + text], at - bounds[text], n))
+            parts.append((anchor, run, sides, ids[row + text], at - bounds[text], n))
         if not parts:
             continue
-        anchor, run, doc, at, n = map(np.concatenate, zip(*parts))
+        anchor, run, sides, doc, at, n = map(np.concatenate, zip(*parts))
         order = np.lexsort((at, doc, run, anchor))
-        anchor, run, doc, at, n = (x[order] for x in (anchor, run, doc, at, n))
+        anchor, run, sides, doc, at, n = (x[order] for x in (anchor, run, sides, doc, at, n))
         new = np.ones(len(run), dtype=bool)
         new[1:] = (anchor[1:] != anchor[:-1]) | (run[1:] != run[:-1])
         first = np.flatnonzero(new)
@@ -81,9 +95,10 @@ def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array(doc[~new]), pa.array(at[~new].astype(np.int32))], ["doc_id", "at"])
         offsets = pa.array(np.append(0, np.cumsum(more)).astype(np.int32))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(anchor[first]), pa.array(run[first]), pa.array(doc[first]), pa.array(at[first].astype(np.int32)),
-             pa.array(n[first].astype(np.int32)), pa.ListArray.from_arrays(offsets, also)],
-            ["anchor", "run", "doc_id", "at", "n", "also"])
+            [pa.array(anchor[first]), pa.array(run[first]), pa.array(sides[first]), pa.array(doc[first]),
+             pa.array(at[first].astype(np.int32)), pa.array(n[first].astype(np.int32)),
+             pa.ListArray.from_arrays(offsets, also)],
+            ["anchor", "run", "sides", "doc_id", "at", "n", "also"])
 
 
 def maximal_repeats(texts: list[bytes], length: int = LENGTH) -> Iterator[tuple[int, np.ndarray]]:
@@ -215,6 +230,33 @@ def _later_strings(strings: DataFrame) -> DataFrame:
             .select("doc_id", F.col("at").alias("start"), (F.col("at") + LENGTH).alias("stop")))
 
 
+def _marked(runs: DataFrame) -> DataFrame:
+    """The runs that matter, with the ``first`` of equal ones.
+
+    ``unclear`` marks the first of equal runs where a different run of the
+    anchor may share strings with it, ``large`` the buckets with too many of those.
+    """
+    whole = Window.partitionBy("anchor")
+    before, behind = F.shiftrightunsigned("sides", 32), F.col("sides").bitwiseAND((1 << 32) - 1)
+    equal = Window.partitionBy("anchor", "run").orderBy("doc_id", "at")
+    is_first = F.struct("doc_id", "at") == F.col("first")
+
+    def differ(*same: str) -> Column:
+        bucket = Window.partitionBy("anchor", *same)
+        return F.min("run").over(bucket) != F.max("run").over(bucket)
+
+    return (runs.withColumn("first", F.first(F.struct("doc_id", "at")).over(equal))
+            .withColumn("mixed", differ())
+            .where(F.col("mixed") | (F.size("also") > 0) | ~is_first)
+            .withColumns({"before": before, "behind": behind})
+            .withColumn("unclear", is_first & (((F.col("before") != 0) & differ("before"))
+                                               | ((F.col("behind") != 0) & differ("behind"))))
+            .where(F.col("unclear") | (F.size("also") > 0) | ~is_first)
+            .withColumn("large", F.sum(F.when(F.col("unclear"), F.col("n") + LENGTH)).over(whole) > BUCKET_BYTES)
+            .select("anchor", "doc_id", "at", "n", "also", "first", "unclear",
+                    F.coalesce("large", F.lit(False)).alias("large")))
+
+
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """Byte spans (doc_id, start, stop) covered by 100-byte strings that also start earlier.
 
@@ -224,33 +266,28 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     no spans.
     """
     checkpoint_dir(documents.sparkSession)
-    texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
-    runs = texts.mapInArrow(_scan, _RUN)
-    bucket = Window.partitionBy("anchor").orderBy("run", "doc_id", "at")
-    whole = bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    equal = Window.partitionBy("anchor", "run").orderBy("doc_id", "at")
-    is_first = F.struct("doc_id", "at") == F.col("first")
-    marked = (runs.withColumn("mixed", F.min("run").over(whole) != F.max("run").over(whole))
-              .withColumn("first", F.first(F.struct("doc_id", "at")).over(equal))
-              .withColumn("large", F.sum(F.when(is_first, F.col("n") + LENGTH)).over(whole) > BUCKET_BYTES)
-              .where(F.col("mixed") | (F.size("also") > 0) | ~is_first).checkpoint())
-    places = F.concat(F.array(F.struct("doc_id", "at")), "also")
-    later = (marked.select("n", F.explode(F.filter(places, lambda p: p != F.col("first"))).alias("p"))
-             .select("p.doc_id", F.col("p.at").alias("start"), (F.col("p.at") + F.col("n") + LENGTH - 1).alias("stop")))
-
-    def unclear(large: bool) -> DataFrame:
-        rows = marked.where(F.col("mixed") & is_first & (F.col("large") == large))
-        listed = rows.groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "at", "n")).alias("runs"))
-        return texts.join(listed, "doc_id").select("doc_id", "text", "runs")
-
-    pieces = unclear(False).mapInArrow(_pieces, "anchor long, doc_id long, at int, piece binary")
-    searched = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        _search, "doc_id long, start int, stop int")
-    found = later.unionByName(searched)
-    if marked.where("mixed AND large").isEmpty():
-        return found
-    strings = unclear(True).mapInArrow(_strings, "string long, doc_id long, at int").checkpoint()
-    return found.unionByName(_later_strings(strings))
+    with shuffles_released(documents.sparkSession):
+        # each step is stored and its shuffle files are deleted before the next
+        texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
+        marked = _marked(texts.mapInArrow(_scan, _RUN)).checkpoint()
+        places = F.concat(F.array(F.struct("doc_id", "at")), "also")
+        later = (marked.select("n", F.explode(F.filter(places, lambda p: p != F.col("first"))).alias("p"))
+                 .select("p.doc_id", F.col("p.at").alias("start"),
+                         (F.col("p.at") + F.col("n") + LENGTH - 1).alias("stop")))
+
+        def unclear(large: bool) -> DataFrame:
+            rows = marked.where(F.col("unclear") & (F.col("large") == large))
+            listed = rows.groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "at", "n")).alias("runs"))
+            return texts.join(listed, "doc_id").select("doc_id", "text", "runs")
+
+        pieces = unclear(False).mapInArrow(_pieces, "anchor long, doc_id long, at int, piece binary")
+        searched = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+            _search, "doc_id long, start int, stop int").checkpoint()
+        found = later.unionByName(searched)
+        if marked.where("unclear AND large").isEmpty():
+            return found
+        strings = unclear(True).mapInArrow(_strings, "string long, doc_id long, at int").checkpoint()
+        return found.unionByName(_later_strings(strings).checkpoint())
 
 
 def _numbered(documents: DataFrame) -> DataFrame:

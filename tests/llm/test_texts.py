@@ -15,7 +15,7 @@ from basalt.llm.decontamination import find_contamination
 from basalt.llm.mixing import mixed_documents, schedule
 from basalt.llm.near_duplicates import _parity, near_duplicates
 from basalt.llm.personal_data import find_personal_data, learned_identifiers
-from basalt.llm.repeats import maximal_repeats, remove_repeats
+from basalt.llm.repeats import _RUN, _marked, _scan, maximal_repeats, remove_repeats
 
 WORDS = "ab cde fg Hij klm nö pq rst uvw xyz one two six ten ñu".split()
 
@@ -67,6 +67,18 @@ def test_repeated_bytes_are_removed_exactly(spark, seed):
         assert bytes(row["kept"]) == kept
 
 
+@pytest.mark.parametrize("shared, fetched", [(60, False), (130, True)])
+def test_only_texts_that_may_share_a_string_are_fetched(spark, shared, fetched):
+    draw = random.Random(9)
+    passage = "".join(draw.choices("abcdefgh", k=shared))
+    rows = ["".join(draw.choices("ijklmnop", k=150)) + passage + "".join(draw.choices("qrstuvwx", k=150))
+            for _ in range(20)]
+    runs = _marked(table(spark, rows).select("doc_id", "text").mapInArrow(_scan, _RUN))
+    assert runs.where("unclear").isEmpty() != fetched
+    removed = [row["n_removed"] for row in by_id(remove_repeats(table(spark, rows))).values()]
+    assert sum(n >= shared for n in removed) == (19 if fetched else 0)
+
+
 def test_maximal_repeats_have_all_occurrences():
     draw = random.Random(5)
     parts = [bytes(draw.choices(b"ab", k=draw.randint(1, 30))) for _ in range(8)]
