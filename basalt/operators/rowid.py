@@ -21,9 +21,13 @@ def sequential_ids(df: DataFrame, order_cols: list[str | Column], name: str,
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(n, *order_cols)
-                 .sortWithinPartitions(*order_cols)
-                 .checkpoint(eager=True))
+    return numbered_in_place(df.repartitionByRange(n, *order_cols), order_cols, name, start)
+
+
+def numbered_in_place(df: DataFrame, order_cols: list[str | Column], name: str, start: int = 1) -> DataFrame:
+    """Like ``sequential_ids``, for rows whose partitions already follow the order: they are sorted, not moved."""
+    checkpoint_dir(df.sparkSession)
+    ordered = df.sortWithinPartitions(*order_cols).checkpoint(eager=True)
     counts = (ordered.groupBy(F.spark_partition_id().alias("pid"))
                      .count().collect())
     sizes = {int(r["pid"]): int(r["count"]) for r in counts}

@@ -30,6 +30,14 @@ def test_day_sixty_after_a_lone_opener_is_in_two_baskets(spark):
     assert got == [(1, 0, [10, 20], 2), (1, 60, [20], 1)]
 
 
+def test_baskets_of_a_customer_are_numbered_where_they_arise(spark):
+    days = [(customer, dt.date(2020, 1, 1) + dt.timedelta(70 * i), 5, 1) for customer in (1, 2, 3) for i in range(60)]
+    lines = spark.createDataFrame(days, "c long, d date, p long, q long")
+    rows = B.windowed_baskets(lines, "c", "d", "p").withColumn("part", F.spark_partition_id()).collect()
+    assert [r["basket_id"] for r in sorted(rows, key=lambda r: (r["c"], r["opened"]))] == list(range(1, 181))
+    assert len({(r["c"], r["part"]) for r in rows}) == 3
+
+
 def test_late_days_of_an_unbroken_chain_fall_in_no_basket(spark):
     got = _baskets(spark, [(1, 0, 10, 1), (1, 40, 20, 1), (1, 80, 30, 1)])
     assert got == [(1, 0, [10, 20], 2)]
