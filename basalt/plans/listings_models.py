@@ -280,20 +280,23 @@ def listings_parallel_trials(spark: SparkSession, data_dir: str, parallelism: in
     df, nums, cats = model_frame(spark, data_dir)
     train, val, _ = _three_way(df)
     train.cache()
+    encoded = M.encode_once(train, [val], ["id", "price"],
+                            M.feature_stages(nums, cats, one_hot=False, handle_invalid="skip"))
     store = RunStore(spark, f"{out_dir or new_work_dir(spark, 'listings_trials')}/runs")
     settings = [{"trial": i + 1, "max_depth": d, "num_trees": t}
                 for i, (d, t) in enumerate((d, t) for d in depths for t in tree_counts)]
 
     def fit(s: dict) -> dict:
-        model = Pipeline(stages=_tree_stages(nums, cats, _forest(s["max_depth"], s["num_trees"]))).fit(train)
-        return {**s, "val_rmse": _rmse_of(model, val)}
+        model = _forest(s["max_depth"], s["num_trees"]).fit(encoded[0])
+        return {**s, "val_rmse": _rmse_of(model, encoded[1])}
 
     results = T.parallel_trials(fit, settings, parallelism)
     for r in results:
         M.log_run(store, params={"model": "random_forest", "max_depth": r["max_depth"],
                                  "num_trees": r["num_trees"]},
                   metrics={"rmse": r["val_rmse"]}, run_name=f"trial_{r['trial']}")
-    train.unpersist()
+    for part in (train, *encoded):
+        part.unpersist()
     return spark.createDataFrame([(r["trial"], r["max_depth"], r["num_trees"], r["val_rmse"])
                                   for r in results],
                                  "trial int, max_depth int, num_trees int, val_rmse double")

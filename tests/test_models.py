@@ -78,6 +78,20 @@ def test_sequential_and_parallel_trials(spark, sf001):
     assert one == two and len(one) == 2
 
 
+def test_trials_share_their_encoded_rows(spark, sf001, monkeypatch):
+    from basalt.operators import models
+
+    fits, stages = [], models.feature_stages
+
+    def counted(*args, **options):
+        fits.append(options["one_hot"])
+        return stages(*args, **options)
+
+    monkeypatch.setattr(models, "feature_stages", counted)
+    listings_models.listings_parallel_trials(spark, sf001, depths=(2,), tree_counts=(2, 3))
+    assert fits == [False]
+
+
 def test_expensive_classifier(spark, sf001):
     out = listings_models.listings_expensive_classifier(spark, sf001)
     assert out.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
