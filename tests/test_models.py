@@ -90,6 +90,9 @@ def test_trials_share_their_encoded_rows(spark, sf001, monkeypatch):
     monkeypatch.setattr(models, "feature_stages", counted)
     listings_models.listings_parallel_trials(spark, sf001, depths=(2,), tree_counts=(2, 3))
     assert fits == [False]
+    fits.clear()
+    assert churn_models.churn_auto_classify(spark, sf001).count() == 4
+    assert fits == [True, False]
 
 
 def test_expensive_classifier(spark, sf001):
