@@ -12,10 +12,13 @@ up their place by their length and their number among those of equal length.
 
 from __future__ import annotations
 
+import os
+import string
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -36,55 +39,71 @@ SLICE_BYTES = 1 << 22
 #: Words whose token ids a worker remembers.
 KNOWN_WORDS = 1 << 20
 _RANK_BITS = 44
+_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
 class WordTokens:
     """Token ids of texts, put together from those of their words.
 
     For tokenizers that never join text across white space: each distinct word
-    is encoded once and remembered.
+    is encoded once and remembered.  Where the tokenizer separates a sign from
+    the letter in front of it, a word ends there too, so that "tea" and "tea,"
+    share their letters.  Each text is followed by the token ``end``.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, end: int) -> None:
+        # tasks already fill all cores; threads of their own would only compete for them
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self._end = end
+        self._apart = np.zeros(256, dtype=bool)
+        for sign in string.punctuation:
+            found = self._tokenizer.encode(f"a{sign}a", add_special_tokens=False)
+            self._apart[ord(sign)] = found.char_to_word(1) not in (None, found.char_to_word(0))
         self._forget()
 
     def _forget(self) -> None:
         self._places: dict[bytes, int] = {}
-        self._ids, self._bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self._ids = _id_bytes([[self._end]])
 
     def _known(self, words: list[bytes]) -> np.ndarray:
         if len(self._places) > KNOWN_WORDS:
             self._forget()
         new = [word for word in words if word not in self._places]
         if new:
-            found = [x.ids for x in self._tokenizer.encode_batch_fast(
-                [word.decode() for word in new], add_special_tokens=False)]
-            self._places.update(zip(new, range(len(self._places), len(self._places) + len(new))))
-            self._ids = np.concatenate([self._ids, *(np.array(ids, np.uint32) for ids in found)])
-            self._bounds = np.append(self._bounds, self._bounds[-1] + np.cumsum([len(ids) for ids in found]))
-        return np.fromiter((self._places[word] for word in words), np.int64, len(words))
-
-    def encode(self, data: np.ndarray, bounds: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of the texts ``data[bounds[i]:bounds[i + 1]]``, each followed by ``end``, and where each text begins."""
+            found = self._tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
+            self._places.update(zip(new, range(len(self._ids), len(self._ids) + len(new))))
+            self._ids = pa.concat_arrays([self._ids, _id_bytes([x.ids for x in found])])
+        return np.fromiter(map(self._places.__getitem__, words), np.int64, len(words))
+
+    def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the texts ``data[bounds[i]:bounds[i + 1]]`` with their ends, and where each text begins."""
         starts, ends, first = word_bounds(data, bounds)
+        cuts = np.flatnonzero(_LETTER[data[:-1]] & self._apart[data[1:]]) + 1
+        cuts = cuts[~np.isin(cuts, bounds)]
+        if len(cuts):
+            after = np.searchsorted(starts, cuts)
+            starts, ends = np.insert(starts, after, cuts), np.insert(ends, after - 1, cuts)
+            first = np.searchsorted(starts, bounds)
         codes, words = distinct_words(data, starts, ends)
-        places = self._known(words.to_pylist())[codes]
-        sizes = self._bounds[places + 1] - self._bounds[places]
-        total = np.concatenate([[0], np.cumsum(sizes)])
-        begins = total[first] + np.arange(len(first))
-        ids = np.full(begins[-1], end, np.uint32)
-        if len(sizes):
-            source = np.arange(total[-1]) + np.repeat(self._bounds[places] - total[:-1], sizes)
-            text = np.repeat(np.arange(len(first) - 1), np.diff(total[first]))
-            ids[np.arange(total[-1]) + text] = self._ids[source]
-        return ids, begins
+        places = self._known(words.to_numpy(zero_copy_only=False).tolist())[codes]
+        _, offsets, ids = self._ids.take(pa.array(np.insert(places, first[1:], 0))).buffers()
+        begins = np.frombuffer(offsets, np.int64)[first + np.arange(len(first))] // 4
+        return np.frombuffer(ids, "<u4", begins[-1]), begins
+
+
+def _id_bytes(found: list[list[int]]) -> pa.Array:
+    """Lists of ids as little-endian 32-bit numbers."""
+    offsets = np.zeros(len(found) + 1, np.int64)
+    np.cumsum([4 * len(ids) for ids in found], out=offsets[1:])
+    ids = np.fromiter(chain.from_iterable(found), "<u4", offsets[-1] // 4)
+    return pa.Array.from_buffers(pa.large_binary(), len(found), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
 
 
 @lru_cache(maxsize=1)
-def _word_tokens(definition: str) -> WordTokens:
-    return WordTokens(definition)
+def _word_tokens(definition: str, end: int) -> WordTokens:
+    return WordTokens(definition, end)
 
 
 def token_pieces(spark: SparkSession, documents: DataFrame, tokenizer: str, *, capacity: int = CAPACITY,
@@ -102,10 +121,10 @@ def token_pieces(spark: SparkSession, documents: DataFrame, tokenizer: str, *, c
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _word_tokens(definition.value)
+        tokens = _word_tokens(definition.value, end)
         for batch in batches:
             for row, data, bounds in byte_slices(batch.column(1), SLICE_BYTES):
-                ids, begins = tokens.encode(data, bounds, end)
+                ids, begins = tokens.encode(data, bounds)
                 lengths = np.diff(begins)
                 pieces = -(-lengths // capacity)
                 text = np.repeat(np.arange(len(lengths)), pieces)
@@ -113,7 +132,7 @@ def token_pieces(spark: SparkSession, documents: DataFrame, tokenizer: str, *, c
                 start = number * capacity
                 length = np.minimum(capacity, lengths[text] - start)
                 places = begins[text] + start
-                raw = memoryview(ids.astype("<u4")).cast("B")
+                raw = memoryview(ids).cast("B")
                 checks = [zlib.crc32(raw[4 * a: 4 * (a + n)]) for a, n in zip(places.tolist(), length.tolist())]
                 columns = [batch.column(0).take(pa.array(row + text)), pa.array(number.astype(np.int32)),
                            pa.array(start), pa.array(length), pa.array(checks, pa.int64())]

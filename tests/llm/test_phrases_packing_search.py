@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import random
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 
 from basalt.llm.collocations import collocations
 from basalt.llm.lexical_search import SharedSums, search
-from basalt.llm.packing import filled_sequences, pack, plan_sequences, token_pieces
+from basalt.llm.packing import WordTokens, filled_sequences, pack, plan_sequences, token_pieces
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 ODD_TEXTS = [None, "", "   ", "\t\n", "é" * 3000, "a " * 5000, " x y\x00z", "!?;", "MIXED Case éÉ ßSS",
@@ -112,6 +113,24 @@ def test_packed_pieces_hold_the_tokens_of_every_text(spark):
     assert pack(token_pieces(spark, table.limit(0), path)).count() == 0
 
 
+@pytest.mark.parametrize("splitter", [None, {"type": "WhitespaceSplit"}])
+def test_words_share_their_letters_where_the_tokenizer_separates_signs(splitter):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = json.load(file)
+    if splitter:
+        definition["pre_tokenizer"] = splitter
+    definition = json.dumps(definition)
+    texts = ["tea tea, tea! tea...", ",tea", "", "it's tea's é, a≠b e̸,", "tea"]
+    data = [text.encode() for text in texts]
+    tokens = WordTokens(definition, 1)
+    ids, begins = tokens.encode(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0] + [len(x) for x in data]))
+    whole = Tokenizer.from_str(definition)
+    assert [ids[a:b].tolist() for a, b in zip(begins, begins[1:])] == [
+        whole.encode(text, add_special_tokens=False).ids + [1] for text in texts]
+    with_letters = {word for word in tokens._places if word.startswith(b"tea")}
+    assert with_letters == ({b"tea", b"tea,", b"tea!", b"tea...", b"tea's"} if splitter else {b"tea"})
+
+
 def plain_search(documents, items, top: int) -> list[tuple]:
     def terms(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
